@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import as_fraction, exact_ceil_fraction
 from quarry.operators.sizing import broadcast_if_small
-from quarry.sources.storage import cut_lineage
+from quarry.sources.storage import cut_lineage, materialise
 
 _GROUP = "_group"
 
@@ -64,9 +64,10 @@ def frequent_itemsets(
     keys = _group_cols(by)
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     raw = _with_group(baskets, by).select(*keys, F.col(items_col).alias("items"), w.alias("w"))
-    raw = raw.where(F.size("items") > 0)
+    # Merge identical baskets into one weighted row and checkpoint: every later step reads this.
+    raw = cut_lineage(raw.where(F.size("items") > 0).groupBy(*keys, "items").agg(F.sum("w").alias("w")))
 
-    totals = cut_lineage(basket_totals(raw, min_support, keys, "items", "w"))
+    totals = materialise(basket_totals(raw, min_support, keys, "items", "w"))
     totals_b, _ = broadcast_if_small(totals)
 
     level1 = (
@@ -77,12 +78,12 @@ def frequent_itemsets(
         .where(F.col("freq") >= F.col("min_count"))
         .select(*keys, F.array("item").alias("items"), "freq")
     )
-    level1 = cut_lineage(level1)
+    level1 = materialise(level1)
     found = [level1]
 
     if max_length is None or max_length >= 2:
         vocab = level1.groupBy(*keys).agg(F.collect_list(F.col("items")[0]).alias("vocab"))
-        vocab_b, _ = broadcast_if_small(cut_lineage(vocab))
+        vocab_b, _ = broadcast_if_small(materialise(vocab))
         # Keep frequent items only, then merge baskets that became identical.
         pruned = (
             raw.join(vocab_b, keys)
@@ -116,7 +117,7 @@ def frequent_itemsets(
                 .where(F.col("freq") >= F.col("min_count"))
                 .select(*keys, F.col("s").alias("items"), "freq")
             )
-            level = cut_lineage(level)
+            level = materialise(level)
             level_b, n_level = broadcast_if_small(level)
             if n_level == 0:
                 break

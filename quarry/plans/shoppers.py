@@ -167,13 +167,15 @@ def encode_categories(spark: SparkSession, root: str) -> DataFrame:
         vocab_b, k = broadcast_if_small(vocab)
         index = F.coalesce(F.col(f"{col}_i"), F.lit(k)).cast("int")
         out = out.join(vocab_b, col, "left").withColumn(f"{col}_index", index).withColumn(
-            f"{col}_onehot",
-            F.transform(F.sequence(F.lit(0), F.lit(k)),
-                        lambda i, c=col: F.when(i == F.col(f"{c}_index"), 1.0).otherwise(0.0)),
-        )
+            f"{col}_onehot", one_hot(F.col(f"{col}_index"), k))
     return out.select("shopper_id", "region_index", "region_onehot", "segment_index", "segment_onehot")
 
 
+def one_hot(index, k: int):
+    """Array of length k + 1 with 1.0 at ``index`` and 0.0 elsewhere."""
+    return F.transform(F.sequence(F.lit(0), F.lit(k)), lambda i: F.when(i == index, 1.0).otherwise(0.0))
+
+
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """Standardised features with means and deviations fitted on training rows only."""
     cols = ["frequency", "monetary", "recency_days", "tenure_days", "income"]

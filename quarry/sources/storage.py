@@ -7,6 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir``; jobs never pick a local fo
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.quarry.output.dir"
@@ -38,11 +39,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Cache a small derived table (totals, one itemset level) and compute it now.
+
+    Small results are recomputed from lineage if an executor is lost; large or
+    iterative intermediates use :func:`cut_lineage` instead.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rebalance on the partition columns: each value lands in few files, and adaptive
+        # execution splits a value that is too large for one task.
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
