@@ -22,18 +22,20 @@ def first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-LINE_CHECKS = [
-    (F.col("receipt_id").isNotNull(), "missing receipt_id"),
-    (F.col("line_no").isNotNull(), "missing line_no"),
-    (F.col("product_id").isNotNull(), "missing product_id"),
-    (F.col("quantity").isNotNull(), "missing quantity"),
-    (F.col("unit_price").isNotNull(), "missing unit_price"),
-    (F.col("event_ts").isNotNull(), "missing event_ts"),
-    (F.col("ingest_ts").isNotNull(), "missing ingest_ts"),
-    (F.col("quantity") != 0, "zero quantity"),
-    (F.col("unit_price") >= 0, "negative unit_price"),
-    (F.col("discount").isNull() | F.col("discount").between(0, 1), "discount outside [0, 1]"),
-]
+def line_checks() -> list[tuple[Column, str]]:
+    """Validity checks of a raw receipt line, in the order their reasons are reported."""
+    return [
+        (F.col("receipt_id").isNotNull(), "missing receipt_id"),
+        (F.col("line_no").isNotNull(), "missing line_no"),
+        (F.col("product_id").isNotNull(), "missing product_id"),
+        (F.col("quantity").isNotNull(), "missing quantity"),
+        (F.col("unit_price").isNotNull(), "missing unit_price"),
+        (F.col("event_ts").isNotNull(), "missing event_ts"),
+        (F.col("ingest_ts").isNotNull(), "missing ingest_ts"),
+        (F.col("quantity") != 0, "zero quantity"),
+        (F.col("unit_price") >= 0, "negative unit_price"),
+        (F.col("discount").isNull() | F.col("discount").between(0, 1), "discount outside [0, 1]"),
+    ]
 
 
 def clean_receipt_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +45,7 @@ def clean_receipt_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     then the latest event_ts, then the largest unit_price. Null discount becomes 0,
     ``net_amount = quantity * unit_price * (1 - discount)``, ``event_date`` is the sale date.
     """
-    checked = raw.withColumn("reason", first_reason(LINE_CHECKS))
+    checked = raw.withColumn("reason", first_reason(line_checks()))
     quarantine = checked.where(F.col("reason").isNotNull())
     valid = checked.where(F.col("reason").isNull()).drop("reason")
     cols = valid.columns

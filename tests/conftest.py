@@ -42,6 +42,12 @@ def medium():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
 def duck(root: str):
     con = duckdb.connect()
     for f in os.listdir(root):

@@ -2,26 +2,50 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _plain(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def normalise(rows, digits=9):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
-
-
-def assert_same_rows(spark_rows, duck_rows, digits=9):
-    a = normalise([tuple(r) for r in spark_rows], digits)
-    b = normalise(duck_rows, digits)
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, round(v, 6) if not math.isnan(v) else "nan"))
+        elif v is None:
+            out.append((0, ""))
+        elif isinstance(v, (dt.datetime, dt.date)):
+            out.append((2, v.isoformat()))
+        else:
+            out.append((3, repr(v)))
+    return out
+
+
+def close(a, b, rel=1e-9, abs_=1e-9) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(left, right, rel=1e-9):
+    a = sorted((tuple(_plain(v) for v in r) for r in left), key=_sort_key)
+    b = sorted((tuple(_plain(v) for v in r) for r in right), key=_sort_key)
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert close(x, y, rel), f"{x} != {y}"
