@@ -13,6 +13,14 @@ from quarry.operators.ranking import global_positions
 from quarry.operators.sizing import broadcast_if_small
 
 
+def pearson(x: Column, y: Column) -> Column:
+    """Pearson correlation aggregate over rows where both are present; null when undefined."""
+    both = x.isNotNull() & y.isNotNull()
+    xb, yb = F.when(both, x), F.when(both, y)
+    denominator = F.sqrt(F.var_pop(xb) * F.var_pop(yb))
+    return F.when(denominator > 0, F.try_divide(F.covar_pop(xb, yb), denominator))
+
+
 def _quantile_columns(probs: Sequence[float]) -> list[str]:
     return [f"q{i}" for i in range(len(probs))]
 
@@ -94,7 +102,7 @@ def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 F.covar_samp(xa, xb).alias(f"cov{k}"),
                 F.var_samp(xa).alias(f"va{k}"),
                 F.var_samp(xb).alias(f"vb{k}"),
-                F.corr(xa, xb).alias(f"r{k}"),
+                pearson(xa, xb).alias(f"r{k}"),
             ]
     row = data.agg(*aggs)
     rows = []

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.series import ohlc_bars, trailing
+from quarry.operators.stats import pearson
 from quarry.sources import ingest
 from quarry.sources.storage import output_path, write_table
 from quarry.sources.tables import read_table
@@ -72,7 +73,7 @@ def symbol_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     b = rets.select(F.col("symbol").alias("b"), "minute", F.col("r").alias("rb"))
     pairs = a.join(b, "minute").where(F.col("a") < F.col("b"))
     per = pairs.groupBy("a", "b").agg(
-        F.count("*").alias("n"), F.corr("ra", "rb").alias("r"),
+        F.count("*").alias("n"), pearson(F.col("ra"), F.col("rb")).alias("r"),
         F.var_samp("ra").alias("va"), F.var_samp("rb").alias("vb"))
     return per.where(F.col("n") >= MIN_COMMON_MINUTES).select(
         "a", "b", F.col("n").cast("long").alias("n"),
