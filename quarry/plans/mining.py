@@ -197,3 +197,10 @@ def spend_band_rules(spark: SparkSession, root: str) -> DataFrame:
         "antecedent", F.col("consequent")[0].alias("band"),
         "freq", "support", "confidence", "lift", "conviction",
     )
+
+
+def upsert_receipt_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the receipt basket table current by merging daily batches of lines, keyed by receipt."""
+    from quarry.streaming.incremental import upsert_batches
+
+    return upsert_batches(spark, lines(spark, root), output_path(spark, "receipt_baskets"))
