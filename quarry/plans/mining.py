@@ -9,8 +9,8 @@ from quarry.functions.columns import as_lower_key
 from quarry.operators.baskets import build_baskets as baskets_of
 from quarry.operators.itemsets import fpgrowth_itemsets, frequent_itemsets
 from quarry.operators.rules import association_rules, recommend
-from quarry.plans.common import attribute_pairs, lines
-from quarry.sources.storage import cut_lineage, output_path, write_table
+from quarry.plans.common import attribute_pairs, lines, product_attribute
+from quarry.sources.storage import cut_lineage, output_path, source_key, write_table
 from quarry.sources.tables import read_table
 
 PAIR_SUPPORT = 0.01
@@ -203,4 +203,25 @@ def upsert_receipt_baskets(spark: SparkSession, root: str) -> DataFrame:
     """Keep the receipt basket table current by merging daily batches of lines, keyed by receipt."""
     from quarry.streaming.incremental import upsert_batches
 
-    return upsert_batches(spark, lines(spark, root), output_path(spark, "receipt_baskets"))
+    return upsert_batches(spark, lines(spark, root), output_path(spark, "receipt_baskets", source_key(root)))
+
+
+def incremental_brand_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Brand itemsets at 2% support kept current as receipt lines arrive in daily batches.
+
+    A batch is a calendar date of arrival (ingest_ts). Each run applies the batches not yet
+    applied, reading only their lines, and stores the itemset table as of every batch; the
+    result is the table after the latest batch, equal to :func:`brand_itemsets` over all
+    lines that have arrived.
+    """
+    from quarry.streaming.incremental_itemsets import itemsets_after, update_itemsets
+
+    pairs = (
+        lines(spark, root).where(F.col("product_id").isNotNull())
+        .select(F.col("receipt_id").alias("basket"), "product_id", F.col("ingest_ts").alias("ts"))
+        .join(product_attribute(spark, root, "brand"), "product_id")
+        .select("basket", "item", "ts")
+    )
+    state = output_path(spark, "incremental_brand_itemsets", source_key(root))
+    latest = update_itemsets(spark, pairs, state, BRAND_SUPPORT)
+    return itemsets_after(spark, state, latest)

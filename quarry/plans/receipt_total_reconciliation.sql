@@ -11,5 +11,5 @@ p AS (
 e AS (SELECT p.predicted - r.total_amount AS err, r.total_amount AS actual FROM p JOIN receipts r USING (receipt_id))
 SELECT count(*) AS n, sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae,
        CASE WHEN var_pop(actual) * count(*) > 0 THEN 1 - sum(err * err) / (var_pop(actual) * count(*)) END AS r2,
-       max(abs(err)) AS max_abs_error, CAST(count(*) FILTER (WHERE abs(err) > 0.01) AS BIGINT) AS mismatches
+       max(abs(err)) AS max_abs_error, CAST(count(*) FILTER (WHERE round(abs(err), 6) > 0.01) AS BIGINT) AS mismatches
 FROM e

@@ -129,7 +129,9 @@ def receipt_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.sum(err * err).alias("sse"),
         (F.var_pop("actual") * F.count("*")).alias("sst"),
         F.max(F.abs(err)).alias("max_abs_error"),
-        F.sum(F.when(F.abs(err) > 0.01, 1).otherwise(0)).cast("long").alias("mismatches"),
+        # Prices and totals are decimal amounts: rounding the error to 6 places recovers its exact
+        # value, so a receipt exactly one cent off never flips with the summation order.
+        F.sum(F.when(F.round(F.abs(err), 6) > 0.01, 1).otherwise(0)).cast("long").alias("mismatches"),
     )
     return stats.select(
         F.col("n").cast("long").alias("n"), "rmse", "mae",

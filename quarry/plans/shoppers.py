@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import as_lower_key, nan_to_null, seeded_unit
+from quarry.operators.ranking import top_k_per_group
 from quarry.operators.sizing import broadcast_if_small
 from quarry.operators.stats import chi_square, correlation, describe, exact_percentiles
 from quarry.operators.tables import most_frequent, quantile_bins, width_bins
-from quarry.sources.storage import output_path, write_table
+from quarry.sources.storage import cut_lineage, materialise, output_path, write_table
 from quarry.sources.tables import read_table
 
 AS_OF = dt.date(2026, 7, 1)
@@ -201,3 +202,49 @@ def evaluate_churn_rule(spark: SparkSession, root: str) -> DataFrame:
     predicted = F.when((F.col("frequency") == 0) | (F.col("recency_days") > 180), 1).otherwise(0)
     return classification_report(rows.select(F.col("churned").alias("label"), predicted.alias("prediction")),
                                  "label", "prediction", [0, 1])
+
+
+def shopper_product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Top three categories per known shopper by lift of their spend share over everyone's.
+
+    Lines are shuffled once by receipt: the repartition satisfies the de-duplication by
+    (receipt, line), the roll-up to (receipt, category) and the join with the receipt
+    headers, so no second exchange of line rows happens. The catalogue joins by broadcast
+    when Spark measures it small. Per-category totals (one row per category) are
+    broadcast after a size check; the share and the rank windows share one partitioning
+    by shopper.
+    """
+    line_rows = (
+        read_table(spark, root, "receipt_lines")
+        .where(F.col("unit_price").isNotNull())
+        .select("receipt_id", "line_no", "product_id", "quantity", "unit_price", "discount")
+        .repartition("receipt_id")
+        .dropDuplicates(["receipt_id", "line_no"])
+    )
+    category = F.coalesce(as_lower_key("category"), F.lit("unknown"))
+    catalogue = read_table(spark, root, "products").select("product_id", category.alias("category"))
+    spend = F.col("quantity") * F.col("unit_price") * (1 - F.coalesce("discount", F.lit(0.0)))
+    per_receipt = (
+        line_rows.join(catalogue, "product_id")
+        .groupBy("receipt_id", "category").agg(F.sum(spend).alias("spend"))
+    )
+    known = read_table(spark, root, "receipts").where(F.col("shopper_id").isNotNull()).select(
+        "receipt_id", "shopper_id")
+    per_shopper = (per_receipt.join(known, "receipt_id")
+                   .groupBy("shopper_id", "category").agg(F.sum("spend").alias("spend")))
+    per_shopper = cut_lineage(per_shopper)
+    overall = F.sum("category_spend").over(Window.partitionBy(F.lit(0)))
+    # One row per category, so the overall sum runs over a handful of rows.
+    base = (per_shopper.groupBy("category").agg(F.sum("spend").alias("category_spend"))
+            .select("category", F.try_divide(F.col("category_spend"), overall).alias("base")))
+    base_b, _ = broadcast_if_small(materialise(base))
+    by_shopper = Window.partitionBy("shopper_id")
+    shares = (
+        per_shopper.withColumn("total", F.sum("spend").over(by_shopper))
+        .withColumn("share", F.try_divide(F.col("spend"), F.col("total")))
+        .where((F.col("total") > 0) & (F.col("share") > 0))
+        .join(base_b, "category")
+        .withColumn("lift", F.try_divide(F.col("share"), F.col("base")))
+    )
+    ranked = top_k_per_group(shares, ["shopper_id"], [F.col("lift").desc_nulls_last(), F.col("category")], 3)
+    return ranked.select("shopper_id", "rank", "category", "share", "lift")

@@ -7,6 +7,8 @@ folder the cluster names in ``spark.checkpoint.dir``; jobs never pick a local fo
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_key(root: str) -> str:
+    """Short stable name of an input folder: state kept for one source never mixes with another's."""
+    return "src-" + hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; fails when the cluster names none."""
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
