@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import as_lower_key
 from quarry.operators.baskets import build_baskets as baskets_of
 from quarry.operators.itemsets import fpgrowth_itemsets, frequent_itemsets
-from quarry.operators.rules import association_rules, recommend
+from quarry.operators.rules import association_rules, pair_rules, recommend
 from quarry.plans.common import attribute_pairs, lines, product_attribute
 from quarry.sources.storage import cut_lineage, output_path, source_key, write_table
 from quarry.sources.tables import read_table
@@ -49,25 +49,12 @@ def category_baskets(spark: SparkSession, root: str) -> DataFrame:
     return baskets_of(attribute_pairs(spark, root, "category"), "receipt_id", "item").drop("size")
 
 
-def pair_rules(baskets: DataFrame, by: tuple[str, ...] = (), min_support: float = PAIR_SUPPORT,
-               min_confidence: float = PAIR_CONFIDENCE) -> DataFrame:
-    """Single-item rules a -> b from frequent pairs, per group ``by``, with all four measures."""
-    itemsets, totals = frequent_itemsets(baskets, min_support, max_length=2, by=by)
-    rules = association_rules(itemsets, totals, min_confidence, by=by)
-    return rules.select(
-        *by,
-        F.col("antecedent")[0].alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "freq", "support", "confidence", "lift", "conviction",
-    )
-
-
 def category_pair_rules(spark: SparkSession, root: str) -> DataFrame:
     """Which categories are bought together: pairs at 1% support, rules at 15% confidence.
 
     The rules are written to the ``category_pair_rules`` table and returned from it.
     """
-    rules = pair_rules(category_baskets(spark, root))
+    rules = pair_rules(category_baskets(spark, root), min_support=PAIR_SUPPORT, min_confidence=PAIR_CONFIDENCE)
     return write_table(rules, output_path(spark, "category_pair_rules"))
 
 
@@ -145,7 +132,7 @@ def category_rules_by_channel(spark: SparkSession, root: str) -> DataFrame:
         "receipt_id", as_lower_key("channel").alias("channel"))
     pairs = attribute_pairs(spark, root, "category").join(receipts, "receipt_id")
     baskets = baskets_of(pairs, "receipt_id", "item", by=("channel",))
-    return pair_rules(baskets, by=("channel",))
+    return pair_rules(baskets, by=("channel",), min_support=PAIR_SUPPORT, min_confidence=PAIR_CONFIDENCE)
 
 
 def rule_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +144,8 @@ def rule_drift(spark: SparkSession, root: str) -> DataFrame:
         .when(F.year("first_ts") == 2026, F.lit("b")).alias("period"),
     ).where(F.col("period").isNotNull())
     pairs = attribute_pairs(spark, root, "category").join(period, "receipt_id")
-    rules = pair_rules(baskets_of(pairs, "receipt_id", "item", by=("period",)), by=("period",))
+    rules = pair_rules(baskets_of(pairs, "receipt_id", "item", by=("period",)), by=("period",),
+                       min_support=PAIR_SUPPORT, min_confidence=PAIR_CONFIDENCE)
     rules = cut_lineage(rules)
     a = rules.where(F.col("period") == "a").select(
         "antecedent", "consequent", F.col("confidence").alias("confidence_a"), F.col("lift").alias("lift_a"))
