@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a side computed by a job (frequent itemsets, rules, group
-# totals) is shipped to every executor instead of shuffling the large side.
+# Bounds under which a side computed by a job (frequent itemsets, rules, group totals) is
+# shipped to every executor instead of shuffling the large side: both must hold.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
-    """Return ``df`` marked for broadcast when its row count is within ``limit``, and that count.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``: exact for a cached or freshly stored table."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The caller materialises ``df`` first (cache or checkpoint), so the count is cheap. Above
-    the limit the frame is returned unmarked and Spark plans a shuffle join instead.
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                       byte_limit: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, int]:
+    """Return ``df`` marked for broadcast when within ``limit`` rows and ``byte_limit`` bytes.
+
+    The caller materialises ``df`` first (cache or stored table), so the count is cheap
+    and the size estimate is measured, not guessed. Above either bound the frame is
+    returned unmarked and Spark plans a shuffle join instead. Returns the row count too.
     """
     n = df.count()
-    return (F.broadcast(df) if n <= limit else df), n
+    small = n <= limit and estimated_bytes(df) <= byte_limit
+    return (F.broadcast(df) if small else df), n

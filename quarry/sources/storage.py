@@ -1,13 +1,14 @@
 """Where jobs write their tables and how they cut lineage.
 
 Output tables live under a root taken from the session: ``spark.quarry.output.dir`` when
-set, else Spark's warehouse folder. Lineage is cut with reliable checkpoints in the
+set, else Spark's warehouse folder. Lineage is cut by storing intermediate tables in the
 folder the cluster names in ``spark.checkpoint.dir``; jobs never pick a local folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint so a lost executor never replays the plan."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    """Store ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    A lost executor then re-reads the stored table instead of replaying the plan. Unlike
+    an RDD checkpoint, this computes ``df`` once (a reliable checkpoint of an unpersisted
+    plan runs it twice) and the re-read scan carries file-size statistics, so the
+    optimizer can still pick broadcast joins against it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/quarry-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialise(df: DataFrame) -> DataFrame:

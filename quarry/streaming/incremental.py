@@ -1,49 +1,63 @@
 """Batch-by-batch upserts: receipt baskets kept current as daily batches of lines arrive.
 
-State lives in one folder: ``snapshots/v=<n>`` holds the basket table after the n-th
-applied batch and ``applied`` logs (batch, version) once that snapshot is committed.
-A batch merges into the latest snapshot by receipt_id with set and min/max semantics, so
-reapplying a batch changes nothing, the batch order does not matter, and a run stopped
-at any point resumes at the first batch missing from the log.
+The basket table is stored append-only: ``versions/v=<n>`` holds, for every receipt a
+pass changed, its full merged row as of version ``n``; a receipt's current row is its row
+of highest version. Applying a batch reads only that batch's lines and the stored rows of
+the receipts it touches, so the cost of a batch follows the batch, not the table.
+
+Rows merge by set union (products, line numbers), min (first sale) and max (last arrival).
+That merge is associative, commutative and idempotent, so reapplying a batch changes
+nothing, the batch order does not matter, and several pending batches can be merged in one
+pass with the same result as one at a time. A pass takes every pending batch (a scheduled
+daily run has one), writes its version, then creates a marker
+``applied/<date>@<version>@<end version>`` per batch, the final one last; a batch counts as
+applied only once its pass's final marker exists, so a stopped run resumes at the first
+batch of the unfinished pass.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.storage import list_names, remove_own, touch
+from quarry.sources.storage import list_names, path_exists, touch
 
 BASKET_SCHEMA = ("receipt_id BIGINT, products ARRAY<BIGINT>, line_nos ARRAY<INT>, "
                  "first_event_ts TIMESTAMP_NTZ, last_ingest_ts TIMESTAMP_NTZ")
 
 
-def applied_batches(spark: SparkSession, state: str) -> dict[dt.date, int]:
-    """The log of applied batches: batch date -> snapshot version it produced.
-
-    Each entry is a marker file ``applied/<date>@<version>`` created only after that
-    snapshot's write has committed, so a crash mid-batch leaves the batch unapplied.
-    """
-    out = {}
+def _markers(spark: SparkSession, state: str) -> list[tuple[dt.date, int, int]]:
+    out = []
     for name in list_names(spark, f"{state}/applied"):
-        if "@" in name:
-            day, version = name.split("@")
-            out[dt.date.fromisoformat(day)] = int(version)
+        parts = name.split("@")
+        if len(parts) == 3:
+            out.append((dt.date.fromisoformat(parts[0]), int(parts[1]), int(parts[2])))
+    return out
+
+
+def applied_batches(spark: SparkSession, state: str) -> dict[dt.date, int]:
+    """The log of applied batches: batch date -> version of the pass that applied it last."""
+    markers = _markers(spark, state)
+    finished = {end for _, version, end in markers if version == end}
+    out: dict[dt.date, int] = {}
+    for day, _, end in markers:
+        if end in finished:
+            out[day] = max(out.get(day, 0), end)
     return out
 
 
-def snapshot_path(state: str, version: int) -> str:
-    return f"{state}/snapshots/v={version}"
+def _latest_version(spark: SparkSession, state: str) -> int:
+    return max((end for _, version, end in _markers(spark, state) if version == end), default=0)
 
 
-def current(spark: SparkSession, state: str) -> tuple[DataFrame, int]:
-    """The latest committed basket snapshot and its version (an empty table before any batch)."""
-    latest = max(applied_batches(spark, state).values(), default=0)
-    if latest == 0:
-        return spark.createDataFrame([], BASKET_SCHEMA), 0
-    return spark.read.schema(BASKET_SCHEMA).parquet(snapshot_path(state, latest)), latest
+def stored_rows(spark: SparkSession, state: str, version: int | None = None) -> DataFrame:
+    """Every stored row of versions up to ``version`` (the latest applied one by default)."""
+    upto = _latest_version(spark, state) if version is None else version
+    if upto == 0 or not path_exists(spark, f"{state}/versions"):
+        return spark.createDataFrame([], f"{BASKET_SCHEMA}, v INT")
+    return spark.read.schema(f"{BASKET_SCHEMA}, v INT").parquet(f"{state}/versions").where(F.col("v") <= upto)
 
 
 def batch_baskets(lines: DataFrame) -> DataFrame:
@@ -70,15 +84,39 @@ def merge(table: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(spark: SparkSession, state: str, batch: dt.date, lines: DataFrame,
-                table: DataFrame | None = None, version: int | None = None) -> tuple[DataFrame, int]:
-    """Merge one batch of lines into the stored table and log it; returns the new table and version."""
-    if table is None or version is None:
-        table, version = current(spark, state)
-    new_version = version + 1
-    merge(table, batch_baskets(lines)).write.mode("overwrite").parquet(snapshot_path(state, new_version))
-    touch(spark, f"{state}/applied/{batch.isoformat()}@{new_version}")
-    return spark.read.schema(BASKET_SCHEMA).parquet(snapshot_path(state, new_version)), new_version
+def _current(rows: DataFrame) -> DataFrame:
+    """Each receipt's row of highest version."""
+    latest = F.max("v").over(Window.partitionBy("receipt_id"))
+    return rows.withColumn("_latest", latest).where(F.col("v") == F.col("_latest")).drop("_latest", "v")
+
+
+def _apply(spark: SparkSession, state: str, batches: list[dt.date], lines: DataFrame) -> int:
+    """Merge ``lines`` (the lines of ``batches``) into the stored table as one new version."""
+    version = _latest_version(spark, state)
+    end = version + len(batches)
+    delta = batch_baskets(lines)
+    touched = delta.select("receipt_id")
+    prior = _current(stored_rows(spark, state, version).join(touched, "receipt_id", "left_semi"))
+    merge(prior, delta).write.mode("overwrite").parquet(f"{state}/versions/v={end}")
+    for j, batch in enumerate(batches):
+        touch(spark, f"{state}/applied/{batch.isoformat()}@{version + 1 + j}@{end}")
+    return end
+
+
+def _arrived(lines: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    """Lines that arrived on calendar days ``first..last`` (open-ended without ``last``).
+
+    A range on ``ingest_ts`` reaches the Parquet scan, which skips row groups by it.
+    """
+    out = lines.where(F.col("ingest_ts") >= F.lit(first.isoformat()).cast("timestamp_ntz"))
+    if last is not None:
+        out = out.where(F.col("ingest_ts") < F.lit((last + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz"))
+    return out
+
+
+def apply_batch(spark: SparkSession, state: str, batch: dt.date, lines: DataFrame) -> int:
+    """Merge one batch of lines into the stored table and log it; returns the new version."""
+    return _apply(spark, state, [batch], lines)
 
 
 def batch_dates(lines: DataFrame) -> list[dt.date]:
@@ -90,25 +128,25 @@ def batch_dates(lines: DataFrame) -> list[dt.date]:
 def upsert_batches(spark: SparkSession, lines: DataFrame, state: str, max_batches: int | None = None) -> DataFrame:
     """Apply every batch not yet in the log, in date order, and return the current basket table.
 
-    ``max_batches`` stops after that many batches, as a scheduled run would; the next call
-    resumes at the first unapplied batch. Snapshots superseded during this call are removed.
+    Only lines that arrived after the latest applied batch are read. The pending batches
+    are merged in one pass; ``max_batches`` stops after that many, as a scheduled run would,
+    and the next call resumes at the first unapplied batch.
     """
     lines = lines.select("receipt_id", "line_no", "product_id", "event_ts", "ingest_ts")
     done = applied_batches(spark, state)
-    todo = [d for d in batch_dates(lines) if d not in done]
-    table, version = current(spark, state)
-    for batch in todo[:max_batches] if max_batches is not None else todo:
-        start = dt.datetime.combine(batch, dt.time())
-        day = lines.where((F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(start + dt.timedelta(days=1))))
-        previous = version
-        table, version = apply_batch(spark, state, batch, day, table, version)
-        if previous > 0 and previous not in done.values():
-            remove_own(spark, snapshot_path(state, previous))
+    newest = max(done, default=None)
+    pending = _arrived(lines, newest + dt.timedelta(days=1)) if newest else lines
+    todo = [d for d in batch_dates(pending) if d not in done]
+    if max_batches is not None:
+        todo = todo[:max_batches]
+    if todo:
+        chunk = _arrived(lines, todo[0], todo[-1]).where(F.to_date("ingest_ts").isin(todo))
+        _apply(spark, state, todo, chunk)
     return basket_table(spark, state)
 
 
 def basket_table(spark: SparkSession, state: str) -> DataFrame:
     """The stored table as users see it: products, distinct line count, first sale, last arrival."""
-    table, _ = current(spark, state)
-    return table.select("receipt_id", "products", F.size("line_nos").cast("long").alias("n_lines"),
-                        "first_event_ts", "last_ingest_ts")
+    return _current(stored_rows(spark, state)).select(
+        "receipt_id", "products", F.size("line_nos").cast("long").alias("n_lines"),
+        "first_event_ts", "last_ingest_ts")
