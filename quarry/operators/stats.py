@@ -85,38 +85,30 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
 def correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation and sample covariance of every column pair, on pairwise-complete rows.
 
-    One aggregation pass computes every pair; undefined values (fewer than two rows, a
-    constant column) are null.
+    Each row becomes one entry per column pair (``k``, both values, or nulls when either is
+    missing) and one grouped aggregation by pair computes everything: the partial aggregate
+    leaves one row per pair in each task, so only pairs-many rows are shuffled. Undefined
+    values (fewer than two rows, a constant column) are null.
     """
-    cols = [nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]
-    data = df.select(*cols)
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i + 1:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs += [
-                F.count(xa).alias(f"n{k}"),
-                F.covar_samp(xa, xb).alias(f"cov{k}"),
-                F.var_samp(xa).alias(f"va{k}"),
-                F.var_samp(xb).alias(f"vb{k}"),
-                pearson(xa, xb).alias(f"r{k}"),
-            ]
-    row = data.agg(*aggs)
-    rows = []
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
+    entries = []
     for k, (a, b) in enumerate(pairs):
-        defined = (F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0)
-        rows.append(row.select(
-            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{k}").cast("long").alias("n"),
-            F.when(F.col(f"n{k}") >= 2, F.col(f"cov{k}")).alias("covariance"),
-            F.when(defined, F.col(f"r{k}")).alias("correlation"),
-        ))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        both = values[a].isNotNull() & values[b].isNotNull()
+        entries.append(F.struct(F.lit(k).alias("k"), F.when(both, values[a]).alias("x"),
+                                F.when(both, values[b]).alias("y")))
+    long = df.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    per_pair = long.groupBy("k").agg(
+        F.count("x").alias("n"), F.covar_samp("x", "y").alias("cov"), F.var_samp("x").alias("va"),
+        F.var_samp("y").alias("vb"), pearson(F.col("x"), F.col("y")).alias("r"))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    defined = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    return per_pair.select(
+        F.element_at(names, F.col("k") + 1)["a"].alias("a"), F.element_at(names, F.col("k") + 1)["b"].alias("b"),
+        F.col("n").cast("long").alias("n"),
+        F.when(F.col("n") >= 2, F.col("cov")).alias("covariance"),
+        F.when(defined, F.col("r")).alias("correlation"),
+    )
 
 
 def chi_square_upper_tail(statistic: float, dof: int) -> float | None:
