@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.comoments import pairwise_correlation
 from quarry.operators.series import ohlc_bars, trailing
-from quarry.operators.stats import pearson
 from quarry.sources import ingest
 from quarry.sources.storage import output_path, write_table
 from quarry.sources.tables import read_table
@@ -58,23 +58,20 @@ def rolling_indicators(spark: SparkSession, root: str) -> DataFrame:
 MIN_COMMON_MINUTES = 30
 
 
-def symbol_return_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of one-minute returns for every symbol pair over shared minutes.
-
-    Returns join on the minute (at most one row per symbol and minute), and per-pair sums
-    are partially aggregated before the shuffle.
-    """
+def minute_returns(spark: SparkSession, root: str) -> DataFrame:
+    """``symbol, minute, r``: close over the previous minute's close, where both bars exist."""
     bars = minute_bars(valid_ticks(spark, root)).select("symbol", "minute", "close")
     prev = bars.select("symbol", (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("minute"),
                        F.col("close").alias("prev_close"))
-    rets = bars.join(prev, ["symbol", "minute"]).select(
+    return bars.join(prev, ["symbol", "minute"]).select(
         "symbol", "minute", (F.col("close") / F.col("prev_close") - 1).alias("r"))
-    a = rets.select(F.col("symbol").alias("a"), "minute", F.col("r").alias("ra"))
-    b = rets.select(F.col("symbol").alias("b"), "minute", F.col("r").alias("rb"))
-    pairs = a.join(b, "minute").where(F.col("a") < F.col("b"))
-    per = pairs.groupBy("a", "b").agg(
-        F.count("*").alias("n"), pearson(F.col("ra"), F.col("rb")).alias("r"),
-        F.var_samp("ra").alias("va"), F.var_samp("rb").alias("vb"))
-    return per.where(F.col("n") >= MIN_COMMON_MINUTES).select(
-        "a", "b", F.col("n").cast("long").alias("n"),
-        F.when((F.col("va") > 0) & (F.col("vb") > 0), F.col("r")).alias("correlation"))
+
+
+def symbol_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of one-minute returns for every symbol pair over shared minutes.
+
+    Co-moments are accumulated per block of symbols and trading day with matrix products,
+    then summed per pair, so no row is ever emitted per pair and minute.
+    """
+    rets = minute_returns(spark, root).withColumn("day", F.to_date("minute"))
+    return pairwise_correlation(rets, "symbol", "minute", "r", "day", min_common=MIN_COMMON_MINUTES)
