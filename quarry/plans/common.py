@@ -31,14 +31,15 @@ def product_attribute(spark: SparkSession, root: str, column: str, unknown: str
 def attribute_pairs(spark: SparkSession, root: str, column: str) -> DataFrame:
     """Distinct ``receipt_id, item`` rows: a receipt's products mapped to a product attribute.
 
-    Lines are reduced to distinct (receipt, product) first, so repeated lines and the hot
-    carrier-bag product shrink before the join with the catalogue. The catalogue side is
-    small and Spark broadcasts it by its measured size; unknown products and null
-    attributes drop out.
+    Lines are shuffled once, by receipt: the distinct (receipt, product) rows, the distinct
+    (receipt, item) rows and any later grouping by receipt all reuse that partitioning.
+    Repeated lines and the hot carrier-bag product shrink before the catalogue join. The
+    catalogue side is small and Spark broadcasts it by its measured size; unknown products
+    and null attributes drop out.
     """
     receipt_products = (
         lines(spark, root).where(F.col("product_id").isNotNull())
-        .select("receipt_id", "product_id").distinct()
+        .select("receipt_id", "product_id").repartition("receipt_id").distinct()
     )
     return (
         receipt_products.join(product_attribute(spark, root, column), "product_id")

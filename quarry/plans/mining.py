@@ -18,8 +18,12 @@ PAIR_CONFIDENCE = 0.15
 
 
 def receipt_baskets(spark: SparkSession, root: str) -> DataFrame:
-    """``receipt_id, items, size``: the ascending distinct non-null products of each receipt."""
-    return baskets_of(lines(spark, root), "receipt_id", "product_id").select(
+    """``receipt_id, items, size``: the ascending distinct non-null products of each receipt.
+
+    Lines are shuffled once, by receipt; de-duplication and the grouping reuse it.
+    """
+    by_receipt = lines(spark, root).select("receipt_id", "product_id").repartition("receipt_id")
+    return baskets_of(by_receipt, "receipt_id", "product_id").select(
         "receipt_id", "items", F.col("size").cast("int").alias("size"))
 
 
