@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def as_upper_key(col: str | Column) -> Column:
     return F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, compared with zone-less columns without any zone shift."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def nan_to_null(col: str | Column) -> Column:
     """A double column with NaN turned into null."""
     c = F.col(col) if isinstance(col, str) else col
