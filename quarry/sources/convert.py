@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # CSV cannot tell a null from an empty string unless they are written differently:
-# nulls are written as nothing and empty strings as a quoted "" (Spark's defaults).
-# Timestamps are written with microseconds, doubles with every digit.
+# nulls are written as nothing and empty strings as a quoted "". Spark's reader turns an
+# unquoted empty field into its ``nullValue`` and a quoted one into its ``emptyValue``, then
+# nulls every field equal to ``nullValue``; reading with a NUL-character ``nullValue`` and an
+# empty ``emptyValue`` therefore keeps the two apart. Timestamps are written with
+# microseconds, doubles with every digit.
+CSV_WRITE = {"nullValue": "", "emptyValue": '""'}
+CSV_READ = {"nullValue": "\u0000", "emptyValue": ""}
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "escape": '"',
@@ -30,7 +33,7 @@ JSON_OPTIONS = {
 def write_as(df: DataFrame, path: str, fmt: str) -> None:
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS, **CSV_WRITE).csv(path)
     elif fmt == "json":
         writer.options(**JSON_OPTIONS).json(path)
     elif fmt == "parquet":
@@ -43,7 +46,7 @@ def read_as(spark: SparkSession, path: str, fmt: str, schema: StructType | str)
     """Read a copy back under a declared schema; malformed records fail the read."""
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
+        return reader.options(**CSV_OPTIONS, **CSV_READ).csv(path)
     if fmt == "json":
         return reader.options(**JSON_OPTIONS).json(path)
     if fmt == "parquet":
