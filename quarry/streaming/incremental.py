@@ -2,7 +2,8 @@
 
 The basket table is stored append-only: ``versions/v=<n>`` holds, for every receipt a
 pass changed, its full merged row as of version ``n``; a receipt's current row is its row
-of highest version. Applying a batch reads only that batch's lines and the stored rows of
+of highest version. Every so often the current table is written whole as
+``snapshots/v=<n>``, and reads start from the newest snapshot instead of version 1. Applying a batch reads only that batch's lines and the stored rows of
 the receipts it touches, so the cost of a batch follows the batch, not the table.
 
 Rows merge by set union (products, line numbers), min (first sale) and max (last arrival).
@@ -52,12 +53,42 @@ def _latest_version(spark: SparkSession, state: str) -> int:
     return max((end for _, version, end in _markers(spark, state) if version == end), default=0)
 
 
+def _latest_base(spark: SparkSession, state: str, upto: int) -> int:
+    """Version of the newest committed full snapshot at or below ``upto`` (0 when none)."""
+    bases = [int(n) for n in list_names(spark, f"{state}/bases") if n.isdigit()]
+    return max((b for b in bases if b <= upto), default=0)
+
+
 def stored_rows(spark: SparkSession, state: str, version: int | None = None) -> DataFrame:
-    """Every stored row of versions up to ``version`` (the latest applied one by default)."""
+    """Every stored row that can be current at ``version`` (the latest applied one by default).
+
+    That is the newest full snapshot at or below ``version`` plus the versions after it.
+    """
     upto = _latest_version(spark, state) if version is None else version
     if upto == 0 or not path_exists(spark, f"{state}/versions"):
         return spark.createDataFrame([], f"{BASKET_SCHEMA}, v INT")
-    return spark.read.schema(f"{BASKET_SCHEMA}, v INT").parquet(f"{state}/versions").where(F.col("v") <= upto)
+    base = _latest_base(spark, state, upto)
+    deltas = spark.read.schema(f"{BASKET_SCHEMA}, v INT").parquet(f"{state}/versions").where(
+        (F.col("v") > base) & (F.col("v") <= upto))
+    if base == 0:
+        return deltas
+    snapshot = spark.read.schema(BASKET_SCHEMA).parquet(f"{state}/snapshots/v={base}").withColumn(
+        "v", F.lit(base))
+    return snapshot.unionByName(deltas)
+
+
+def compact(spark: SparkSession, state: str) -> int:
+    """Write the current table as one full snapshot so later reads skip older versions.
+
+    The marker ``bases/<version>`` is created only after the snapshot is written, so an
+    interrupted compaction leaves reads unchanged. Returns the snapshot's version.
+    """
+    upto = _latest_version(spark, state)
+    if upto == 0 or _latest_base(spark, state, upto) == upto:
+        return upto
+    _current(stored_rows(spark, state, upto)).write.mode("overwrite").parquet(f"{state}/snapshots/v={upto}")
+    touch(spark, f"{state}/bases/{upto}")
+    return upto
 
 
 def batch_baskets(lines: DataFrame) -> DataFrame:
@@ -125,12 +156,18 @@ def batch_dates(lines: DataFrame) -> list[dt.date]:
     return [r["d"] for r in rows if r["d"] is not None]
 
 
-def upsert_batches(spark: SparkSession, lines: DataFrame, state: str, max_batches: int | None = None) -> DataFrame:
+# Versions after the newest snapshot that trigger writing a new one.
+COMPACT_AFTER = 30
+
+
+def upsert_batches(spark: SparkSession, lines: DataFrame, state: str, max_batches: int | None = None,
+                   compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Apply every batch not yet in the log, in date order, and return the current basket table.
 
     Only lines that arrived after the latest applied batch are read. The pending batches
     are merged in one pass; ``max_batches`` stops after that many, as a scheduled run would,
-    and the next call resumes at the first unapplied batch.
+    and the next call resumes at the first unapplied batch. Once ``compact_after`` versions
+    pile up after the newest snapshot, the table is compacted into a new one.
     """
     lines = lines.select("receipt_id", "line_no", "product_id", "event_ts", "ingest_ts")
     done = applied_batches(spark, state)
@@ -142,6 +179,9 @@ def upsert_batches(spark: SparkSession, lines: DataFrame, state: str, max_batche
     if todo:
         chunk = _arrived(lines, todo[0], todo[-1]).where(F.to_date("ingest_ts").isin(todo))
         _apply(spark, state, todo, chunk)
+    latest = _latest_version(spark, state)
+    if latest - _latest_base(spark, state, latest) >= compact_after:
+        compact(spark, state)
     return basket_table(spark, state)
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from quarry.streaming.incremental import apply_batch, basket_table, batch_baskets, upsert_batches
+from quarry.streaming.incremental import apply_batch, basket_table, batch_baskets, compact, upsert_batches
 
 SCHEMA = "receipt_id BIGINT, line_no INT, product_id BIGINT, event_ts TIMESTAMP_NTZ, ingest_ts TIMESTAMP_NTZ"
 
@@ -63,3 +63,24 @@ def test_batch_order_does_not_matter(spark):
         apply_batch(spark, state, day, lines.where(
             (F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + dt.timedelta(days=1))))
     assert rows(basket_table(spark, state)) == rows(one_build(lines))
+
+
+def test_compaction_keeps_the_table_and_bounds_reads(spark):
+    from quarry.streaming.incremental import stored_rows
+
+    lines = sample_lines(spark)
+    state = os.path.join(tempfile.mkdtemp(prefix="quarry-upsert-"), "state")
+    days = sorted({r[0] for r in lines.select(F.to_date("ingest_ts")).distinct().collect()})
+    for day in days:
+        start = dt.datetime.combine(day, dt.time())
+        apply_batch(spark, state, day, lines.where(
+            (F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + dt.timedelta(days=1))))
+    before = rows(basket_table(spark, state))
+    version = compact(spark, state)
+    assert version == len(days)
+    assert rows(basket_table(spark, state)) == before == rows(one_build(lines))
+    # Reads now start at the snapshot: one row per receipt, none from older versions.
+    assert stored_rows(spark, state).count() == len(before)
+    # Later batches still merge on top of the snapshot.
+    apply_batch(spark, state, days[0], lines.where(F.col("receipt_id") < 5))
+    assert rows(basket_table(spark, state)) == before
