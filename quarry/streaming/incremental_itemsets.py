@@ -36,22 +36,49 @@ HISTOGRAM_SCHEMA = "items ARRAY<STRING>, w BIGINT"
 ITEMSET_SCHEMA = "items ARRAY<STRING>, freq BIGINT, support DOUBLE"
 
 
-def applied_batches(spark: SparkSession, state: str) -> dict[dt.date, int]:
-    """Batches of completed passes: batch date -> version it produced."""
+# Passes after the newest basket snapshot that trigger writing a new one.
+COMPACT_AFTER_PASSES = 30
+
+
+def _markers(spark: SparkSession, state: str) -> list[tuple[dt.date, int, int]]:
+    """``(batch, version, pass end version)`` of every marker, finished passes or not."""
     markers = []
     for name in list_names(spark, f"{state}/applied"):
         parts = name.split("@")
         if len(parts) == 3:
             markers.append((dt.date.fromisoformat(parts[0]), int(parts[1]), int(parts[2])))
+    return markers
+
+
+def applied_batches(spark: SparkSession, state: str) -> dict[dt.date, int]:
+    """Batches of completed passes: batch date -> version it produced."""
+    markers = _markers(spark, state)
     finished = {end for _, version, end in markers if version == end}
     return {day: version for day, version, end in markers if end in finished}
 
 
 def _versioned(spark: SparkSession, path: str, schema: str, upto: int) -> DataFrame:
-    """Rows of versions 1..``upto`` of an append-only versioned table (partition-pruned)."""
+    """Rows of an append-only versioned table that can be current at version ``upto``.
+
+    That is the newest committed full snapshot at or below ``upto`` (``<path>-snapshots``)
+    plus the versions after it, with partitions pruned by version.
+    """
     if upto == 0 or not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, v INT")
-    return spark.read.schema(f"{schema}, v INT").parquet(path).where(F.col("v") <= upto)
+    bases = [int(n) for n in list_names(spark, f"{path}-bases") if n.isdigit()]
+    base = max((b for b in bases if b <= upto), default=0)
+    deltas = spark.read.schema(f"{schema}, v INT").parquet(path).where((F.col("v") > base) & (F.col("v") <= upto))
+    if base == 0:
+        return deltas
+    return spark.read.schema(schema).parquet(f"{path}-snapshots/v={base}").withColumn("v", F.lit(base)).unionByName(deltas)
+
+
+def compact_baskets(spark: SparkSession, state: str, version: int) -> None:
+    """Write every basket's current set as one snapshot at ``version``; reads then start there."""
+    path = f"{state}/baskets"
+    current = _versioned(spark, path, SET_SCHEMA, version).groupBy("basket").agg(F.max_by("items", "v").alias("items"))
+    current.write.mode("overwrite").parquet(f"{path}-snapshots/v={version}")
+    touch(spark, f"{path}-bases/{version}")
 
 
 def _histogram(spark: SparkSession, state: str, version: int) -> DataFrame:
@@ -190,6 +217,10 @@ def update_itemsets(spark: SparkSession, pairs: DataFrame, state: str, min_suppo
     for start in range(0, len(todo), per_pass):
         chunk = todo[start:start + per_pass]
         version = apply_pass(spark, pairs, state, chunk, version, min_support)
+    passes = {end for _, v, end in _markers(spark, state) if v == end}
+    bases = [int(n) for n in list_names(spark, f"{state}/baskets-bases") if n.isdigit()]
+    if len([p for p in passes if p > max(bases, default=0)]) >= COMPACT_AFTER_PASSES:
+        compact_baskets(spark, state, version)
     return max(applied_batches(spark, state), default=None)
 
 

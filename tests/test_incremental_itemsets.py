@@ -68,3 +68,15 @@ def test_unfinished_pass_is_not_applied(spark):
     assert applied_batches(spark, state) == done
     last = update_itemsets(spark, pairs, state, 0.1)
     assert_same_rows(itemsets_after(spark, state, last).collect(), one_shot(pairs, 0.1).collect(), rel=1e-12)
+
+
+def test_basket_snapshots_keep_results(spark, monkeypatch):
+    import quarry.streaming.incremental_itemsets as incremental
+
+    monkeypatch.setattr(incremental, "COMPACT_AFTER_PASSES", 2)
+    pairs = sample_pairs(spark)
+    state = os.path.join(tempfile.mkdtemp(prefix="quarry-itemsets-"), "state")
+    update_itemsets(spark, pairs, state, 0.1, max_batches=3, row_budget=80)
+    assert os.listdir(os.path.join(state, "baskets-bases"))
+    last = update_itemsets(spark, pairs, state, 0.1, row_budget=80)
+    assert_same_rows(itemsets_after(spark, state, last).collect(), one_shot(pairs, 0.1).collect(), rel=1e-12)
