@@ -166,21 +166,22 @@ def rule_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_band_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Quantitative rules: one or two categories -> the receipt's spend quartile band."""
+    """Quantitative rules: one or two categories -> the receipt's spend quartile band.
+
+    A receipt whose lines have no known category still counts as a basket that holds its band.
+    """
     from quarry.operators.stats import exact_percentiles
 
     receipts = read_table(spark, root, "receipts").select("receipt_id", "total_amount")
     cuts = exact_percentiles(receipts, "total_amount", [0.25, 0.5, 0.75]).first()
-    c1, c2, c3 = (float(cuts[i]) for i in range(3))
+    c1, c2, c3 = (float(cuts[q]) if cuts[q] is not None else 0.0 for q in ("q0", "q1", "q2"))
     amount = F.col("total_amount")
     band = (F.when(amount < c1, "spend:q1").when(amount < c2, "spend:q2")
             .when(amount < c3, "spend:q3").otherwise("spend:q4"))
-    bands = receipts.where(amount.isNotNull()).select("receipt_id", band.alias("band"))
-    cats = attribute_pairs(spark, root, "category")
-    with_band = cats.join(bands, "receipt_id")
-    band_items = with_band.select("receipt_id", F.col("band").alias("item")).distinct()
-    baskets = baskets_of(with_band.select("receipt_id", "item").unionByName(band_items),
-                         "receipt_id", "item").drop("size")
+    sold = lines(spark, root).select("receipt_id").distinct()
+    bands = receipts.where(amount.isNotNull()).select("receipt_id", band.alias("item")).join(sold, "receipt_id", "left_semi")
+    cats = attribute_pairs(spark, root, "category").select("receipt_id", "item").join(receipts, "receipt_id", "left_semi")
+    baskets = baskets_of(cats.unionByName(bands), "receipt_id", "item").drop("size")
     itemsets, totals = frequent_itemsets(baskets, 0.01, max_length=3)
     rules = association_rules(itemsets, totals, 0.3)
     is_band = F.col("consequent")[0].startswith("spend:")

@@ -11,9 +11,10 @@ That merge is associative, commutative and idempotent, so reapplying a batch cha
 nothing, the batch order does not matter, and several pending batches can be merged in one
 pass with the same result as one at a time. A pass takes every pending batch (a scheduled
 daily run has one), writes its version, then creates a marker
-``applied/<date>@<version>@<end version>`` per batch, the final one last; a batch counts as
-applied only once its pass's final marker exists, so a stopped run resumes at the first
-batch of the unfinished pass.
+``applied/<date>@<version>@<end version>@<arrivals>`` per batch, the final one last; a batch
+counts as applied only once its pass's final marker exists, so a stopped run resumes at the
+first batch of the unfinished pass. The marker also says what had arrived for its day: a day
+that has since got more lines, however late, is applied again.
 """
 
 from __future__ import annotations
@@ -24,33 +25,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.storage import list_names, path_exists, touch
+from quarry.streaming.batches import arrivals
 
 BASKET_SCHEMA = ("receipt_id BIGINT, products ARRAY<BIGINT>, line_nos ARRAY<INT>, "
                  "first_event_ts TIMESTAMP_NTZ, last_ingest_ts TIMESTAMP_NTZ")
 
 
-def _markers(spark: SparkSession, state: str) -> list[tuple[dt.date, int, int]]:
+def _markers(spark: SparkSession, state: str) -> list[tuple[dt.date, int, int, str]]:
     out = []
     for name in list_names(spark, f"{state}/applied"):
         parts = name.split("@")
-        if len(parts) == 3:
-            out.append((dt.date.fromisoformat(parts[0]), int(parts[1]), int(parts[2])))
+        if len(parts) == 4:
+            out.append((dt.date.fromisoformat(parts[0]), int(parts[1]), int(parts[2]), parts[3]))
     return out
 
 
-def applied_batches(spark: SparkSession, state: str) -> dict[dt.date, int]:
-    """The log of applied batches: batch date -> version of the pass that applied it last."""
+def applied_batches(spark: SparkSession, state: str) -> dict[dt.date, str]:
+    """The log of applied batches: batch date -> what had arrived when it was last applied."""
     markers = _markers(spark, state)
-    finished = {end for _, version, end in markers if version == end}
-    out: dict[dt.date, int] = {}
-    for day, _, end in markers:
-        if end in finished:
-            out[day] = max(out.get(day, 0), end)
-    return out
+    finished = {end for _, version, end, _ in markers if version == end}
+    return {day: seen for day, _, end, seen in sorted(markers, key=lambda m: m[2]) if end in finished}
 
 
 def _latest_version(spark: SparkSession, state: str) -> int:
-    return max((end for _, version, end in _markers(spark, state) if version == end), default=0)
+    return max((end for _, version, end, _ in _markers(spark, state) if version == end), default=0)
 
 
 def _latest_base(spark: SparkSession, state: str, upto: int) -> int:
@@ -121,7 +119,7 @@ def _current(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_latest", latest).where(F.col("v") == F.col("_latest")).drop("_latest", "v")
 
 
-def _apply(spark: SparkSession, state: str, batches: list[dt.date], lines: DataFrame) -> int:
+def _apply(spark: SparkSession, state: str, batches: dict[dt.date, str], lines: DataFrame) -> int:
     """Merge ``lines`` (the lines of ``batches``) into the stored table as one new version."""
     version = _latest_version(spark, state)
     end = version + len(batches)
@@ -129,8 +127,8 @@ def _apply(spark: SparkSession, state: str, batches: list[dt.date], lines: DataF
     touched = delta.select("receipt_id")
     prior = _current(stored_rows(spark, state, version).join(touched, "receipt_id", "left_semi"))
     merge(prior, delta).write.mode("overwrite").parquet(f"{state}/versions/v={end}")
-    for j, batch in enumerate(batches):
-        touch(spark, f"{state}/applied/{batch.isoformat()}@{version + 1 + j}@{end}")
+    for j, (batch, seen) in enumerate(batches.items()):
+        touch(spark, f"{state}/applied/{batch.isoformat()}@{version + 1 + j}@{end}@{seen}")
     return end
 
 
@@ -147,13 +145,7 @@ def _arrived(lines: DataFrame, first: dt.date, last: dt.date | None = None) -> D
 
 def apply_batch(spark: SparkSession, state: str, batch: dt.date, lines: DataFrame) -> int:
     """Merge one batch of lines into the stored table and log it; returns the new version."""
-    return _apply(spark, state, [batch], lines)
-
-
-def batch_dates(lines: DataFrame) -> list[dt.date]:
-    """Calendar dates of arrival, oldest first: one row per day reaches the driver."""
-    rows = lines.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows if r["d"] is not None]
+    return _apply(spark, state, {batch: arrivals(lines, "ingest_ts").get(batch, "0")}, lines)
 
 
 # Versions after the newest snapshot that trigger writing a new one.
@@ -162,22 +154,19 @@ COMPACT_AFTER = 30
 
 def upsert_batches(spark: SparkSession, lines: DataFrame, state: str, max_batches: int | None = None,
                    compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """Apply every batch not yet in the log, in date order, and return the current basket table.
+    """Apply every batch that is new or has changed, in date order; return the current basket table.
 
-    Only lines that arrived after the latest applied batch are read. The pending batches
+    Beside the arrival times, only the lines of those days are read. The pending batches
     are merged in one pass; ``max_batches`` stops after that many, as a scheduled run would,
     and the next call resumes at the first unapplied batch. Once ``compact_after`` versions
     pile up after the newest snapshot, the table is compacted into a new one.
     """
     lines = lines.select("receipt_id", "line_no", "product_id", "event_ts", "ingest_ts")
     done = applied_batches(spark, state)
-    newest = max(done, default=None)
-    pending = _arrived(lines, newest + dt.timedelta(days=1)) if newest else lines
-    todo = [d for d in batch_dates(pending) if d not in done]
-    if max_batches is not None:
-        todo = todo[:max_batches]
+    changed = [(day, seen) for day, seen in arrivals(lines, "ingest_ts").items() if done.get(day) != seen]
+    todo = dict(changed[:max_batches])
     if todo:
-        chunk = _arrived(lines, todo[0], todo[-1]).where(F.to_date("ingest_ts").isin(todo))
+        chunk = _arrived(lines, min(todo), max(todo)).where(F.to_date("ingest_ts").isin(list(todo)))
         _apply(spark, state, todo, chunk)
     latest = _latest_version(spark, state)
     if latest - _latest_base(spark, state, latest) >= compact_after:

@@ -15,8 +15,9 @@ together, so catching up on many batches costs one set of Spark jobs, not one pe
 The itemset table as of every batch is written under ``itemsets/batch=<date>``.
 
 Commit protocol: after all tables of a pass are written, a marker
-``applied/<date>@<version>@<end version>`` is created for each of its batches, the final
-one last. A batch counts as applied only when the marker of its pass's final batch exists,
+``applied/<date>@<version>@<end version>@<arrivals>`` is created for each of its batches, the
+final one last; it also says what had arrived for that day, and a day that has since got more
+rows is applied again. A batch counts as applied only when the marker of its pass's final batch exists,
 so a run stopped at any point resumes at the first batch of the unfinished pass.
 """
 
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.itemsets import frequent_itemsets
 from quarry.sources.storage import cut_lineage, list_names, path_exists, touch
+from quarry.streaming.batches import arrivals
 
 SET_SCHEMA = "basket BIGINT, items ARRAY<STRING>"
 HISTOGRAM_SCHEMA = "items ARRAY<STRING>, w BIGINT"
@@ -40,21 +42,25 @@ ITEMSET_SCHEMA = "items ARRAY<STRING>, freq BIGINT, support DOUBLE"
 COMPACT_AFTER_PASSES = 30
 
 
-def _markers(spark: SparkSession, state: str) -> list[tuple[dt.date, int, int]]:
-    """``(batch, version, pass end version)`` of every marker, finished passes or not."""
+def _markers(spark: SparkSession, state: str) -> list[tuple[dt.date, int, int, str]]:
+    """``(batch, version, pass end version, arrivals)`` of every marker, finished passes or not."""
     markers = []
     for name in list_names(spark, f"{state}/applied"):
         parts = name.split("@")
-        if len(parts) == 3:
-            markers.append((dt.date.fromisoformat(parts[0]), int(parts[1]), int(parts[2])))
+        if len(parts) == 4:
+            markers.append((dt.date.fromisoformat(parts[0]), int(parts[1]), int(parts[2]), parts[3]))
     return markers
 
 
 def applied_batches(spark: SparkSession, state: str) -> dict[dt.date, int]:
-    """Batches of completed passes: batch date -> version it produced."""
+    """Batches of completed passes: batch date -> version it produced last."""
+    return {day: version for day, (version, _) in _applied(spark, state).items()}
+
+
+def _applied(spark: SparkSession, state: str) -> dict[dt.date, tuple[int, str]]:
     markers = _markers(spark, state)
-    finished = {end for _, version, end in markers if version == end}
-    return {day: version for day, version, end in markers if end in finished}
+    finished = {end for _, version, end, _ in markers if version == end}
+    return {day: (version, seen) for day, version, end, seen in sorted(markers, key=lambda m: m[1]) if end in finished}
 
 
 def _versioned(spark: SparkSession, path: str, schema: str, upto: int) -> DataFrame:
@@ -136,12 +142,13 @@ def histograms_by_version(previous: DataFrame, events: DataFrame, first: int, la
     return expanded.select("v", "items", weight_at(F.col("v")).alias("w")).where(F.col("w") > 0)
 
 
-def apply_pass(spark: SparkSession, pairs: DataFrame, state: str, batches: list[dt.date], version: int,
+def apply_pass(spark: SparkSession, pairs: DataFrame, state: str, arrived: dict[dt.date, str], version: int,
                min_support: float | Fraction) -> int:
-    """Apply ``batches`` (in order) on top of state ``version``; returns the new version.
+    """Apply the batches of ``arrived`` (in order) on top of state ``version``; returns the new version.
 
     ``pairs`` holds ``basket, item, ts`` rows; those of other batches are ignored.
     """
+    batches = list(arrived)
     first, last = version + 1, version + len(batches)
     # One row per batch of the pass.
     order = spark.createDataFrame([(b, version + 1 + j) for j, b in enumerate(batches)], "batch DATE, v INT")
@@ -167,7 +174,7 @@ def apply_pass(spark: SparkSession, pairs: DataFrame, state: str, batches: list[
     hist.where(F.col("v") == last).select("items", "w").write.mode("overwrite").parquet(
         f"{state}/histogram/v={last}")
     for j, batch in enumerate(batches):
-        touch(spark, f"{state}/applied/{batch.isoformat()}@{first + j}@{last}")
+        touch(spark, f"{state}/applied/{batch.isoformat()}@{first + j}@{last}@{arrived[batch]}")
     return last
 
 
@@ -194,34 +201,35 @@ def update_itemsets(spark: SparkSession, pairs: DataFrame, state: str, min_suppo
                     max_batches: int | None = None, row_budget: int = PASS_ROW_BUDGET) -> dt.date | None:
     """Apply every pending batch of ``pairs`` (``basket, item, ts``) in date order.
 
-    A batch is a calendar date of ``ts``; batches after the latest applied one are pending,
-    and only their rows are read. A pass takes as many batches as keep its per-version
+    A batch is a calendar date of ``ts``; it is pending until all its rows so far are
+    applied, and beside the times only rows of pending days are read. A pass takes as many batches as keep its per-version
     histogram copies within ``row_budget`` rows, bounding the distinct item sets by the
     stored histogram plus the baskets the pending lines touch. ``max_batches`` stops early,
-    as a scheduled run would. Returns the date of the latest applied batch (None before any).
+    as a scheduled run would. Returns the date of the batch applied last (None before any), whose
+    itemset table is the current one.
     """
-    done = applied_batches(spark, state)
-    newest = max(done, default=None)
-    since = newest + dt.timedelta(days=1) if newest is not None else None
-    pending = _between(pairs, since)
-    # One row per calendar day reaches the driver.
-    days = pending.select(F.to_date("ts").alias("batch")).distinct().orderBy("batch").collect()
-    todo = [r["batch"] for r in days]
-    if max_batches is not None:
-        todo = todo[:max_batches]
+    done = _applied(spark, state)
+    found = arrivals(pairs, "ts")
+    todo = [day for day, seen in found.items() if done.get(day, (0, ""))[1] != seen][:max_batches]
     if not todo:
-        return newest
-    version = max(done.values(), default=0)
+        return _newest(spark, state)
+    version = max((v for v, _ in done.values()), default=0)
     sets = _histogram(spark, state, version).count() + _between(pairs, todo[0], todo[-1]).select("basket").distinct().count()
     per_pass = max(1, row_budget // max(sets, 1))
     for start in range(0, len(todo), per_pass):
         chunk = todo[start:start + per_pass]
-        version = apply_pass(spark, pairs, state, chunk, version, min_support)
-    passes = {end for _, v, end in _markers(spark, state) if v == end}
+        version = apply_pass(spark, pairs, state, {day: found[day] for day in chunk}, version, min_support)
+    passes = {end for _, v, end, _ in _markers(spark, state) if v == end}
     bases = [int(n) for n in list_names(spark, f"{state}/baskets-bases") if n.isdigit()]
     if len([p for p in passes if p > max(bases, default=0)]) >= COMPACT_AFTER_PASSES:
         compact_baskets(spark, state, version)
-    return max(applied_batches(spark, state), default=None)
+    return _newest(spark, state)
+
+
+def _newest(spark: SparkSession, state: str) -> dt.date | None:
+    """Batch of the highest version: the one applied last, not the one of the latest date."""
+    done = applied_batches(spark, state)
+    return max(done, key=done.get, default=None)
 
 
 def itemsets_after(spark: SparkSession, state: str, batch: dt.date | None) -> DataFrame:
