@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from quarry.sources.storage import cut_lineage
 # rest. Splitters are sampled to the driver, so their size must not grow with the texts.
 SPLITTER_CHARS = 32
 
-_MARKED = "doc_id long, text_key long, text_sha256 string, alone boolean, repeated boolean"
+_MARKED = "doc_id long, text_key long, text_sha256 string, alone boolean, repeated boolean, part int"
 
 
 def normalised(text: str | Column) -> Column:
@@ -54,8 +56,9 @@ def _mark_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _marked(rows: pa.Table, grouped: pa.Array, again: pa.Array) -> pa.RecordBatch:
     columns = [rows[c].combine_chunks() if rows.num_rows else pa.array([], rows[c].type)
                for c in ("doc_id", "text_key", "text_sha256")]
-    return pa.RecordBatch.from_arrays([*columns, pc.invert(grouped), again],
-                                      names=["doc_id", "text_key", "text_sha256", "alone", "repeated"])
+    part = pa.array(np.full(rows.num_rows, TaskContext.get().partitionId(), np.int32))
+    return pa.RecordBatch.from_arrays([*columns, pc.invert(grouped), again, part],
+                                      names=["doc_id", "text_key", "text_sha256", "alone", "repeated", "part"])
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -82,8 +85,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     alone = marked.filter("alone").select("*", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     copies = marked.filter("not alone")
-    groups = copies.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = copies.join(groups, "text_sha256").select(alone.columns)
+    # Each partition's share of a group is summed and looked up on its own, so the copies of
+    # one text never meet in one task.
+    shares = copies.groupBy("text_sha256", "part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    groups = shares.groupBy("text_sha256").agg(F.min("first").alias("keep_id"), F.sum("n").alias("group_size"))
+    shares = shares.select("text_sha256", "part").join(groups, "text_sha256")
+    grouped = copies.join(shares, ["text_sha256", "part"]).select(alone.columns)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & ~F.col("repeated")
     return alone.unionAll(grouped).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "text_key")
 
