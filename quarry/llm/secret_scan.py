@@ -111,8 +111,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score_limits(codes: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
     """Lowest score that counts as random for each string length (64: that or longer).
 
-    ``codes`` has ``size``, ``score`` and ``decoy``. Lengths at which decoys always make up
-    more than ``false_share`` have no limit: nothing of that length is reported.
+    ``codes`` has ``size``, ``score`` and ``decoy``. Lengths at which decoys may make up more
+    than ``false_share`` whatever the score have no limit: nothing of that length is reported.
     """
     scores = codes.select("size", F.explode(F.array(
         F.struct(F.col("score").alias("at"), F.lit(1).alias("real"), F.lit(0).alias("false")),
@@ -124,7 +124,8 @@ def score_limits(codes: DataFrame, false_share: float = FALSE_SHARE) -> dict[int
     for row in sorted(counts, key=lambda r: -r["at"]):
         real, false = totals.get(row["size"], (0, 0))
         totals[row["size"]] = real, false = real + row["real"], false + row["false"]
-        if row["at"] > 0 and real and false <= false_share * real:
+        # One decoy more than seen: a few lucky strings alone never make a limit.
+        if row["at"] > 0 and false + 1 <= false_share * real:
             limits[row["size"]] = row["at"]
     return limits
 
