@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -218,3 +221,39 @@ def incremental_brand_itemsets(spark: SparkSession, root: str) -> DataFrame:
     state = output_path(spark, "incremental_brand_itemsets", source_key(root))
     latest = update_itemsets(spark, pairs, state, BRAND_SUPPORT)
     return itemsets_after(spark, state, latest)
+
+
+CLOSED_SUPPORT = 0.001
+
+
+def closed_brand_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent brand itemsets that no larger itemset matches in count, at 0.1% support.
+
+    They are far fewer than all frequent itemsets and still give the count of each.
+    """
+    itemsets, _ = frequent_itemsets(brand_baskets(spark, root), CLOSED_SUPPORT)
+    itemsets = cut_lineage(itemsets.select("items", "freq", "support"))
+    # A larger itemset with the same count is frequent too, so one more item is all to look at.
+    covered = itemsets.where(F.size("items") > 1).select(
+        F.explode(F.transform("items", lambda item: F.array_remove("items", item))).alias("items"), "freq").distinct()
+    return itemsets.join(covered, ["items", "freq"], "left_anti").select("items", "freq", "support")
+
+
+def category_rule_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Chi-square statistic and p-value of every category pair rule, to tell associations from chance."""
+    rules = category_pair_rules(spark, root)
+    counted = rules.withColumns({"n": F.round(F.col("freq") / F.col("support")), "x": F.round(F.col("freq") / F.col("confidence"))})
+    counted = counted.withColumn("y", F.round(F.col("confidence") / F.col("lift") * F.col("n")))
+    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    # The sum over the four cells of the two-by-two table; the same for a rule and its reverse.
+    statistic = F.try_divide(n * (F.col("freq") * n - x * y) ** 2, (x * (n - x)) * (y * (n - y)))
+
+    @F.pandas_udf("double")
+    def upper_tail(values: pd.Series) -> pd.Series:
+        """Chi-square tail with one degree of freedom; the result has a few rows per category pair."""
+        tails = values.map(lambda v: math.erfc(math.sqrt(v / 2)) if v == v else None).astype(float)
+        return tails.mask(tails < 1e-300, 0.0)
+
+    tested = counted.withColumn("statistic", F.when(statistic < 1e-9, 0.0).otherwise(statistic))
+    p_value = F.when(F.col("statistic").isNotNull(), upper_tail("statistic"))
+    return tested.select("antecedent", "consequent", "freq", "lift", "statistic", p_value.alias("p_value"))

@@ -10,6 +10,7 @@ from quarry.operators.ranking import top_k_per_group
 from quarry.operators.stats import box_stats, histogram
 from quarry.operators.tables import pivot_summary
 from quarry.plans.common import distinct_lines, lines, product_attribute
+from quarry.sources.storage import cut_lineage
 from quarry.sources.tables import read_table
 
 
@@ -151,3 +152,24 @@ def price_box_stats(spark: SparkSession, root: str) -> DataFrame:
     data = priced.join(cats, "product_id", "left").select(
         F.coalesce("category", F.lit("unknown")).alias("category"), "unit_price")
     return box_stats(data, "unit_price", ["category"])
+
+
+def purchase_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many shoppers of each first-purchase month buy again in each later month.
+
+    A cohort has a row for every month up to the latest receipt, also for months in which
+    none of its shoppers bought.
+    """
+    month = F.months_between(F.trunc("opened_at", "month"), F.lit("1970-01-01").cast("date")).cast("int")
+    bought = read_table(spark, root, "receipts").where(F.col("shopper_id").isNotNull()).select("shopper_id", month.alias("month")).distinct()
+    first = bought.groupBy("shopper_id").agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    # One row per cohort and month from here on: a few thousand in a century of receipts.
+    active = first.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count("*").alias("active"))
+    active = cut_lineage(active)
+    last = active.agg(F.max("month")).first()[0] or 0
+    cohorts = active.where(F.col("month") == F.col("cohort")).select("cohort", F.col("active").alias("shoppers"))
+    grid = cohorts.withColumn("month", F.explode(F.sequence(F.col("cohort"), F.lit(last))))
+    joined = grid.join(active, ["cohort", "month"], "left").withColumn("active", F.coalesce("active", F.lit(0).cast("long")))
+    return joined.select(F.add_months(F.lit("1970-01-01").cast("date"), F.col("cohort")).alias("cohort"),
+                         (F.col("month") - F.col("cohort")).alias("months_since"), "shoppers", "active",
+                         (F.col("active") / F.col("shoppers")).alias("retention"))
