@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import global_positions
+from quarry.operators.ranking import global_positions, grouped_positions
 
 
 def column_moments(df: DataFrame, cols: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
@@ -110,10 +110,7 @@ def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Da
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("_neg"))
     if by:
-        from pyspark.sql import Window
-
-        w = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+        ranked = grouped_positions(counts, by, [F.col(score)], weight=F.col("_neg")).withColumnRenamed("_start", "_below")
     else:
         ranked = global_positions(counts, [F.col(score)], weight=F.col("_neg")).withColumnRenamed("_start", "_below")
     area = F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,23 @@ def global_positions(df: DataFrame, order: Sequence[Column], weight: Column | No
     )
 
 
+def grouped_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column | None = None) -> DataFrame:
+    """:func:`global_positions` within each group, and the group's total weight as ``_total``.
+
+    Rows are numbered over all groups at once and each group's first position is taken off,
+    so a group of any size is spread over as many tasks as it needs. A null is a group.
+    """
+    ranked = global_positions(df, [*map(F.col, by), *order], weight)
+    keys = [f"_group{i}" for i in range(len(by))]
+    groups = ranked.groupBy(*[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(
+        F.min("_start").alias("_first"), F.max("_end").alias("_last"))
+    groups, _ = broadcast_if_small(cut_lineage(groups))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)])
+    return ranked.join(groups, same).withColumns({
+        "_start": F.col("_start") - F.col("_first"), "_end": F.col("_end") - F.col("_first"),
+        "_total": F.col("_last") - F.col("_first")}).drop(*keys, "_first", "_last")
+
+
 def equal_groups(position: Column, n: Column, groups: int) -> Column:
     """1-based group of a 0-based ``position`` when ``n`` rows split into ``groups`` near-equal groups.
 

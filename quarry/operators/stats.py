@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import nan_to_null
-from quarry.operators.ranking import global_positions
+from quarry.operators.ranking import global_positions, grouped_positions
 from quarry.operators.sizing import broadcast_if_small
 
 
@@ -30,16 +30,13 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
 
     Returns ``by..., n, q0, q1, ...`` (one ``q`` per probability). Values are first counted
     per distinct value (a partial aggregation), then cumulative counts locate each rank:
-    no task ever buffers a whole group's raw values. Grouped input numbers each group's
-    distinct values in one window partition; ungrouped input is range-partitioned.
+    no task ever buffers a whole group's values: they are range-partitioned, groups or not.
     """
     by = list(by)
     counts = (df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
               .groupBy(*by, "v").agg(F.count("*").alias("c")))
     if by:
-        w = Window.partitionBy(*by).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counts.withColumn("_end", F.sum("c").over(w)).withColumn("_start", F.col("_end") - F.col("c"))
-        ranked = ranked.withColumn("n", F.sum("c").over(Window.partitionBy(*by)))
+        ranked = grouped_positions(counts, by, [F.col("v")], weight=F.col("c")).withColumnRenamed("_total", "n")
     else:
         ranked = global_positions(counts, [F.col("v")], weight=F.col("c"))
         total = ranked.agg(F.sum("c")).first()[0] or 0

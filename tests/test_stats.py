@@ -75,3 +75,13 @@ def test_box_stats(spark):
     r = box_stats(spark.createDataFrame([("g", v) for v in values], "g STRING, x DOUBLE"), "x", ["g"]).first()
     assert (r["q1"], r["median"], r["q3"], r["iqr"]) == (2.0, 3.0, 4.0, 2.0)
     assert (r["low_whisker"], r["high_whisker"], r["outliers_low"], r["outliers_high"]) == (1.0, 4.0, 0, 1)
+
+
+def test_percentiles_of_one_group_that_holds_almost_all_rows(spark):
+    import numpy as np
+    from quarry.operators.stats import exact_percentiles
+
+    df = spark.range(20_000).selectExpr("case when id % 10 > 0 then 'hot' when id % 20 = 0 then 'rare' end as kind", "double(id * 7919 % 20011) as x")
+    found = {r.kind: (r.n, r.q0, r.q1) for r in exact_percentiles(df, "x", [0.25, 0.9], by=["kind"]).collect()}
+    values = df.toPandas().fillna({"kind": ""}).groupby("kind").x
+    assert {k or "": v for k, v in found.items()} == {k: (len(x), *np.quantile(x, [0.25, 0.9])) for k, x in values}
