@@ -90,6 +90,8 @@ def decode(data: bytes) -> tuple[int, int, int, np.ndarray]:
     header, idat, ended = None, [], False
     for kind, body in _chunks(data):
         if kind == b"IHDR":
+            if len(body) != 13:
+                raise PngError("header of the wrong length")
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"IDAT":
             idat.append(body)

@@ -44,9 +44,12 @@ def image_stats(spark: SparkSession, root: str) -> DataFrame:
     Unreadable images go to a quarantine table with their path and reason.
     """
     images = read_table(spark, root, "images")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The table may be one large row group; spread decoding over the cluster first.
-    decoded = decode_images(images.repartition(parts, "image_id"))
+    # Images are decoded where they are read. Only a table with fewer splits than the cluster
+    # has cores (one large row group, say) is spread out first.
+    cores = spark.sparkContext.defaultParallelism
+    if images.rdd.getNumPartitions() < cores:
+        images = images.repartition(cores, "image_id")
+    decoded = decode_images(images)
     stored = write_table(decoded, output_path(spark, "image_decoded"))
     write_table(stored.where(F.col("reason").isNotNull()).select("image_id", "path", "reason"),
                 output_path(spark, "image_quarantine"))

@@ -42,3 +42,11 @@ def test_truncated_and_corrupt():
         channel_stats(bytes(broken))
     with pytest.raises(PngError):
         channel_stats(b"")
+
+
+def test_header_of_the_wrong_length_is_an_unreadable_image():
+    body = b"\0" * 12
+    header = struct.pack(">I", len(body)) + b"IHDR" + body + struct.pack(">I", zlib.crc32(b"IHDR" + body))
+    data = png(1, 1, 0, [[7]])
+    with pytest.raises(PngError):
+        channel_stats(data[:8] + header + data[8 + 25:])
