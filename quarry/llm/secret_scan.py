@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +85,10 @@ def randomness(string: str) -> float:
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
     """Code runs outside the known spans, with their score and that of a decoy from the prose around them."""
     found = []
+    starts, reach = [s[0] for s in known], list(accumulate((s[2] for s in known), max))
     for m in _CODE.finditer(text):
-        if any(m.start() < stop and start < m.end() for start, _, stop in known):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():
             continue
         size = m.end() - m.start()
         near = text[max(0, m.start() - 8 * size):m.start()] + " " + text[m.end():m.end() + 8 * size]

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import free_name
 from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.storage import cut_lineage
 
@@ -75,13 +76,27 @@ class SiteQuality:
     path: Column
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """``docs`` with the columns ``evidence``, ``site_log_odds`` and ``quality``."""
-        sites, _ = broadcast_if_small(self.sites)
-        evidence = self.evidence(F.col(text_column))
-        keyed = docs.withColumns({"evidence": evidence, "site_host": self.host, "site_path": self.path})
-        scored = keyed.join(sites, ["site_host", "site_path"], "left").drop("site_host", "site_path")
-        scored = scored.withColumn("site_log_odds", F.coalesce("site_log_odds", F.lit(0.0)))
-        return scored.withColumn("quality", 1 / (1 + F.exp(-(F.col("evidence") + F.col("site_log_odds")))))
+        """``docs`` with the columns ``evidence``, ``site_log_odds`` and ``quality``.
+
+        Columns of ``docs`` with these names give way to the new ones.
+        """
+        scored, figures = self._figures(docs, text_column)
+        own = [c for c in docs.columns if c.lower() not in figures]
+        return scored.select(*own, *(figure.alias(name) for name, figure in figures.items()))
+
+    def keep_good(self, docs: DataFrame, text_column: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
+        """Rows of ``docs`` whose probability of good quality is at least ``keep_from``, unchanged."""
+        scored, figures = self._figures(docs, text_column)
+        return scored.filter(figures["quality"] >= keep_from).select(*docs.columns)
+
+    def _figures(self, docs: DataFrame, text_column: str) -> tuple[DataFrame, dict[str, Column]]:
+        """``docs`` with helper columns of unused names, and the figures to read from them."""
+        host, path, text, site = (free_name(docs, n) for n in ("site_host", "site_path", "text_odds", "site_odds"))
+        sites, _ = broadcast_if_small(self.sites.toDF(host, path, site))
+        keyed = docs.withColumns({text: self.evidence(F.col(text_column)), host: self.host, path: self.path})
+        evidence, odds = F.col(text), F.coalesce(site, F.lit(0.0))
+        return keyed.join(sites, [host, path], "left"), {
+            "evidence": evidence, "site_log_odds": odds, "quality": 1 / (1 + F.exp(-(evidence + odds)))}
 
 
 def text_evidence(weights: np.ndarray) -> Callable[[Column], Column]:
