@@ -31,6 +31,8 @@ MAX_DISTANCE = 3
 SEGMENTS = ((42, 22), (21, 21), (0, 21))
 # Generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 of the Golay code.
 GENERATOR = 0b110001110101
+# Shingles hashed at a time; bounds a worker's memory however long a text is.
+SLICE = 1 << 16
 # Fingerprints that one task compares with each other; larger buckets are cut into blocks
 # and every pair of blocks is compared.
 BLOCK = 100_000
@@ -49,9 +51,11 @@ def fingerprint(text: bytes | None, words: int = 3) -> int:
     last = ends[min(words, len(parts)) - 1:].tolist()
     starts = [0, *(ends + 1).tolist()]
     digest = xxhash.xxh64_digest
-    hashes = b"".join([digest(joined[i:j], SHINGLE_SEED) for i, j in zip(starts, last)])
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.int64) * 2 > len(last)).tobytes(), "big")
+    ones = np.zeros(64, np.int64)
+    for at in range(0, len(last), SLICE):
+        hashes = b"".join([digest(joined[i:j], SHINGLE_SEED) for i, j in zip(starts[at:at + SLICE], last[at:at + SLICE])])
+        ones += np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(ones * 2 > len(last)).tobytes(), "big")
 
 
 def _golay_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:

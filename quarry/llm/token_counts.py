@@ -55,7 +55,8 @@ def count_tokens(bpe: ByteBpe, text: str, chunk: int = CHUNK, overlap: int = OVE
             at = _joint(left - skipped, right, text[max(following, begin):end - 1]) if skipped >= valid else None
             width *= 2
         if at is None:
-            end = min(end + chunk, len(text))
+            # Doubled, so that a text without a single joint is still encoded about twice only.
+            end = min(2 * end - begin, len(text))
             left = starts(begin, end)
             continue
         total += int(np.searchsorted(left, skipped + at) - np.searchsorted(left, valid))

@@ -10,7 +10,7 @@ import xxhash
 
 from quarry.llm.components import connected_components
 from quarry.llm.content_sort import drop_exact_duplicates, exact_duplicates
-from quarry.llm.simhash import (bucket_links, candidate_keys, codeword, drop_near_duplicates, fingerprint, fingerprint_links,
+from quarry.llm.simhash import (SLICE, bucket_links, candidate_keys, codeword, drop_near_duplicates, fingerprint, fingerprint_links,
                                 near_duplicates)
 
 
@@ -46,6 +46,11 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_fingerprint_of_a_text_hashed_in_several_slices():
+    text = " ".join(f"w{i * i % 9973}" for i in range(SLICE + 5000))
+    assert fingerprint(text.encode()) == plain_fingerprint(text)
+
+
 def test_near_duplicates_match_plain_search(odd_docs, odd_rows):
     prints = [plain_fingerprint(r[1]) for r in odd_rows]
     group = list(range(len(prints)))
