@@ -13,7 +13,7 @@ from quarry.sources.storage import cut_lineage
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the text and site quality model accepts."""
     model = site_quality.fit_site_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), *site_columns(docs))
-    return model.score(docs).filter(F.col("quality") >= site_quality.KEEP_FROM).select(*docs.columns)
+    return model.keep_good(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
