@@ -166,6 +166,10 @@ def fpgrowth_itemsets(
     data = cut_lineage(data)
     totals = basket_totals(data, min_support)
     row = totals.first()
+    if row is None:  # no basket, no itemset
+        nothing = data.limit(0).select("items", F.size("items").alias("length"), F.lit(0).cast("long").alias("freq"),
+                                       F.lit(0.0).alias("support"))
+        return nothing, totals
     n, min_count = int(row["n_baskets"]), int(row["min_count"])
     model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
     if num_partitions:

@@ -94,3 +94,8 @@ def test_recommend_ranks_missing_items(spark):
         "antecedent ARRAY<STRING>, consequent ARRAY<STRING>, confidence DOUBLE")
     got = sorted(tuple(r) for r in recommend(baskets, rules, 2).collect())
     assert got == [(1, 1, "b", 0.9), (1, 2, "c", 0.5), (2, 1, "d", 0.95), (2, 2, "c", 0.5), (3, 1, "a", 0.2)]
+
+
+def test_no_baskets_give_no_itemsets(spark):
+    none = spark.createDataFrame([], "items ARRAY<STRING>")
+    assert fpgrowth_itemsets(none, 0.1)[0].count() == 0 and frequent_itemsets(none, 0.1)[0].count() == 0
