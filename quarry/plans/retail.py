@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import as_lower_key, as_upper_key
-from quarry.operators.ranking import top_k_per_group
+from quarry.operators.ranking import grouped_positions, top_k_per_group
+from quarry.operators.sizing import broadcast_if_small
 from quarry.operators.stats import box_stats, histogram
 from quarry.operators.tables import pivot_summary
 from quarry.plans.common import distinct_lines, lines, product_attribute
@@ -65,9 +66,9 @@ def returns_by_product(spark: SparkSession, root: str) -> DataFrame:
     categories = read_table(spark, root, "products").select("product_id", as_lower_key("category").alias("category"))
     rated = per_product.join(categories, "product_id", "left").withColumn(
         "return_rate", F.col("returned") / F.col("sold"))
-    order = Window.partitionBy("category").orderBy(F.col("return_rate").desc(), F.col("product_id").asc())
-    return rated.select("product_id", "category", "sold", "returned", "return_rate",
-                        F.row_number().over(order).cast("int").alias("rank"))
+    placed = grouped_positions(rated, ["category"], [F.col("return_rate").desc(), F.col("product_id").asc()])
+    return placed.select("product_id", "category", "sold", "returned", "return_rate",
+                         (F.col("_start") + 1).cast("int").alias("rank"))
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
@@ -75,11 +76,11 @@ def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     units = (distinct_lines(spark, root).where(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.sum("quantity").cast("long").alias("units")))
     cats = product_attribute(spark, root, "category", unknown="unknown").withColumnRenamed("item", "category")
-    per = units.join(cats, "product_id")
-    total = F.sum("units").over(Window.partitionBy("category"))
-    per = per.withColumn("share", F.when(total != 0, F.col("units") / total))
+    per = cut_lineage(units.join(cats, "product_id"))
+    totals, _ = broadcast_if_small(cut_lineage(per.groupBy("category").agg(F.sum("units").alias("total"))))
     top = top_k_per_group(per, ["category"], [F.col("units").desc(), F.col("product_id").asc()], 5)
-    return top.select("category", "rank", "product_id", "units", "share")
+    share = F.when(F.col("total") != 0, F.col("units") / F.col("total"))
+    return top.join(totals, "category").select("category", "rank", "product_id", "units", share.alias("share"))
 
 
 def price_deviations(spark: SparkSession, root: str) -> DataFrame:
