@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import nan_to_null
 from quarry.operators.ranking import global_positions, grouped_positions
 from quarry.operators.sizing import broadcast_if_small
+from quarry.sources.storage import cut_lineage
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -25,16 +26,19 @@ def _quantile_columns(probs: Sequence[float]) -> list[str]:
     return [f"q{i}" for i in range(len(probs))]
 
 
-def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                      weight: str | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation between the two nearest ranks.
 
     Returns ``by..., n, q0, q1, ...`` (one ``q`` per probability). Values are first counted
     per distinct value (a partial aggregation), then cumulative counts locate each rank:
     no task ever buffers a whole group's values: they are range-partitioned, groups or not.
+    With ``weight``, a row stands for that many equal values.
     """
     by = list(by)
-    counts = (df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"))
-              .groupBy(*by, "v").agg(F.count("*").alias("c")))
+    copies = F.col(weight) if weight else F.lit(1).cast("long")
+    counts = (df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("v"), copies.alias("c"))
+              .groupBy(*by, "v").agg(F.sum("c").alias("c")))
     if by:
         ranked = grouped_positions(counts, by, [F.col("v")], weight=F.col("c")).withColumnRenamed("_total", "n")
     else:
@@ -155,9 +159,9 @@ def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:
     """
     data = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
         F.col(a).alias("a"), F.col(b).alias("b"))
-    cells = data.groupBy("a", "b").agg(F.count("*").alias("o"))
-    rows = cells.groupBy("a").agg(F.sum("o").alias("ra"))
-    cols = cells.groupBy("b").agg(F.sum("o").alias("cb"))
+    cells = cut_lineage(data.groupBy("a", "b").agg(F.count("*").alias("o")))
+    rows = cut_lineage(cells.groupBy("a").agg(F.sum("o").alias("ra")))
+    cols = cut_lineage(cells.groupBy("b").agg(F.sum("o").alias("cb")))
     rows_b, r = broadcast_if_small(rows)
     cols_b, c = broadcast_if_small(cols)
     n = rows.agg(F.sum("ra")).first()[0] or 0
@@ -209,20 +213,24 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Box-plot numbers per group: quartiles, IQR, 1.5 IQR whiskers and outlier counts."""
+    """Box-plot numbers per group: quartiles, IQR, 1.5 IQR whiskers and outlier counts.
+
+    Rows are read once and counted per distinct value; everything else comes from the counts.
+    """
     by = list(by)
     data = df.select(*by, F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    q = exact_percentiles(data, "x", [0.25, 0.5, 0.75], by=by).select(
+    data = cut_lineage(data.groupBy(*by, "x").agg(F.count("*").alias("c")))
+    q = exact_percentiles(data, "x", [0.25, 0.5, 0.75], by=by, weight="c").select(
         *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = cut_lineage(q.withColumn("iqr", F.col("q3") - F.col("q1")))
     q_b, _ = broadcast_if_small(q)
     fence_lo = F.col("q1") - 1.5 * F.col("iqr")
     fence_hi = F.col("q3") + 1.5 * F.col("iqr")
     agg = data.join(q_b, by).groupBy(*by).agg(
         F.min(F.when(F.col("x") >= fence_lo, F.col("x"))).alias("low_whisker"),
         F.max(F.when(F.col("x") <= fence_hi, F.col("x"))).alias("high_whisker"),
-        F.sum(F.when(F.col("x") < fence_lo, 1).otherwise(0)).cast("long").alias("outliers_low"),
-        F.sum(F.when(F.col("x") > fence_hi, 1).otherwise(0)).cast("long").alias("outliers_high"),
+        F.sum(F.when(F.col("x") < fence_lo, F.col("c")).otherwise(0)).alias("outliers_low"),
+        F.sum(F.when(F.col("x") > fence_hi, F.col("c")).otherwise(0)).alias("outliers_high"),
     )
     return q.join(agg, by).select(*by, "n", "q1", "median", "q3", "iqr", "low_whisker", "high_whisker",
                                   "outliers_low", "outliers_high")

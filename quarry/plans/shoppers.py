@@ -87,7 +87,7 @@ def impute_shoppers(spark: SparkSession, root: str) -> DataFrame:
         "household_size")
     by_region = exact_percentiles(s, "income", [0.5], by=["region"]).select(
         F.col("region").alias("_region"), F.col("q0").alias("region_median"))
-    by_region_b, _ = broadcast_if_small(by_region)
+    by_region_b, _ = broadcast_if_small(cut_lineage(by_region))
     overall = exact_percentiles(s, "income", [0.5]).first()["q0"]
     mode_row = most_frequent(s.withColumn("_all", F.lit(0)), ["_all"], "household_size").first()
     mode = mode_row["household_size"] if mode_row else None
@@ -165,7 +165,7 @@ def encode_categories(spark: SparkSession, root: str) -> DataFrame:
         vocab = s.where(is_training() & F.col(col).isNotNull()).select(col).distinct()
         # The vocabulary is one row per distinct value, so ranking it in one task is fine.
         vocab = vocab.withColumn(f"{col}_i", (F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(col)) - 1))
-        vocab_b, k = broadcast_if_small(vocab)
+        vocab_b, k = broadcast_if_small(cut_lineage(vocab))
         index = F.coalesce(F.col(f"{col}_i"), F.lit(k)).cast("int")
         out = out.join(vocab_b, col, "left").withColumn(f"{col}_index", index).withColumn(
             f"{col}_onehot", one_hot(F.col(f"{col}_index"), k))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.sizing import broadcast_if_small
 from quarry.operators.stats import exact_percentiles
-from quarry.sources.storage import write_table
+from quarry.sources.storage import cut_lineage, write_table
 
 
 def first_reason(checks: list[tuple[Column, str]]) -> Column:
@@ -78,11 +78,12 @@ def clean_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = raw.columns
     unique = raw.groupBy("quote_id").agg(
         F.min_by(F.struct(*cols), F.struct("received_at", *cols)).alias("_r")).select("_r.*")
-    unique = unique.withColumn("trade_date", F.to_date("ts"))
+    # Stored once: the medians and both results read it.
+    unique = cut_lineage(unique.withColumn("trade_date", F.to_date("ts")))
     priced = unique.where(F.col("price") > 0)
     medians = exact_percentiles(priced, "price", [0.5], by=["symbol", "trade_date"]).select(
         "symbol", "trade_date", F.col("q0").alias("_median"))
-    medians_b, _ = broadcast_if_small(medians)
+    medians_b, _ = broadcast_if_small(cut_lineage(medians))
     checks = [
         (F.col("price").isNotNull(), "missing price"),
         (F.col("price") > 0, "price not positive"),
