@@ -11,9 +11,11 @@ from quarry.operators.itemsets import frequent_itemsets
 from quarry.operators.series import exponential_smoothing
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming.bars import minute_bars_snapshot, run_minute_bars
+from quarry.streaming.daily_counts import product_daily_counts_snapshot, run_product_daily_counts
 from quarry.streaming.episodes import episode_returns_snapshot, run_episode_returns
 from quarry.streaming.incremental import upsert_batches
 from quarry.streaming.incremental_itemsets import itemsets_after, update_itemsets
+from quarry.streaming.nan_monitor import alerts, run_nan_monitor
 
 DAY = dt.datetime(2025, 3, 3)
 
@@ -96,3 +98,40 @@ def test_an_episode_may_pause_for_days(spark, tmp_path):
     run_episode_returns(spark, folder, checkpoint, sink)
     found = {r.episode_id: (r.steps, r.total_reward) for r in episode_returns_snapshot(spark, folder, checkpoint, sink).collect()}
     assert found == {1: (2, 3.0), 2: (1, 5.0), 3: (1, 0.0), 4: (1, 0.0)}
+
+
+def records(table, rows):
+    """Rows of a table from dictionaries; columns that are not given are null."""
+    names = [c.split()[0] for c in SCHEMAS[table].split(",")]
+    return [tuple(r.get(n) for n in names) for r in rows]
+
+
+def test_daily_counts_of_a_feed_that_stops_and_resumes(spark, tmp_path):
+    def line(receipt, number, product, day, hour, units=2, late=0):
+        return {"receipt_id": receipt, "line_no": number, "product_id": product, "quantity": units,
+                "event_ts": at(day, hour), "ingest_ts": at(day, hour + late)}
+
+    folder, checkpoint, sink = (f"{tmp_path}/{n}" for n in ("feed", "checkpoint", "sink"))
+    # A repeated line and one that arrives two hours late do not count.
+    parts = [[line(1, 1, 7, 0, 9), line(1, 1, 7, 0, 9), line(2, 1, 7, 0, 12)],
+             [line(3, 1, 7, 0, 20), line(3, 2, 8, 0, 20, late=2), line(4, 1, 8, 1, 3, units=-1)],
+             [line(5, 1, 8, 3, 9, units=5)]]
+    expected = [{(7, 0): (2, 4)}, {(7, 0): (3, 6), (8, 1): (1, -1)}, {(7, 0): (3, 6), (8, 1): (1, -1), (8, 3): (1, 5)}]
+    for number, (rows, counts) in enumerate(zip(parts, expected)):
+        feed(spark, folder, number, records("receipt_lines", rows), "receipt_lines")
+        run_product_daily_counts(spark, folder, checkpoint, sink)
+        found = product_daily_counts_snapshot(spark, folder, checkpoint, sink).collect()
+        assert sorted((r.product_id, (r.event_date - DAY.date()).days, r.lines, r.units) for r in found) == sorted(
+            (*key, *n) for key, n in counts.items())
+
+
+def test_a_run_is_reported_once_although_the_monitor_restarts(spark, tmp_path):
+    def entry(run, step, value):
+        return {"run_id": run, "tag": "loss", "experiment": "e", "step": step, "value": value, "wall_time": at(0, step)}
+
+    nan = float("nan")
+    folder, checkpoint, sink = (f"{tmp_path}/{n}" for n in ("feed", "checkpoint", "sink"))
+    for number, rows in enumerate(([entry(1, 1, 0.5), entry(1, 2, nan), entry(2, 2, 0.1)], [entry(1, 3, nan), entry(2, 3, nan), entry(2, 4, nan)])):
+        feed(spark, folder, number, records("metric_log", rows), "metric_log")
+        run_nan_monitor(spark, folder, checkpoint, sink)
+    assert sorted((r.run_id, r.first_bad_step) for r in alerts(spark, sink).collect()) == [(1, 2), (2, 3)]
