@@ -95,9 +95,8 @@ PRODUCT_SUPPORT = 0.005
 PRODUCT_CONFIDENCE = 0.3
 
 
-def mine_product_rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def mine_product_rules(spark: SparkSession, baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Frequent product itemsets (FP-growth) and every rule from them, both written to tables."""
-    baskets = receipt_baskets(spark, root)
     itemsets, totals = fpgrowth_itemsets(baskets, PRODUCT_SUPPORT)
     itemsets = write_table(itemsets, output_path(spark, "product_itemsets"))
     rules = association_rules(itemsets, totals, PRODUCT_CONFIDENCE)
@@ -107,14 +106,14 @@ def mine_product_rules(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
 def product_association_rules(spark: SparkSession, root: str) -> DataFrame:
     """All frequent product itemsets of any length and every rule derived from them."""
-    return mine_product_rules(spark, root)[1]
+    return mine_product_rules(spark, receipt_baskets(spark, root))[1]
 
 
 def recommend_products(spark: SparkSession, root: str) -> DataFrame:
     """Up to three missing products per receipt, ranked by the confidence of applying rules."""
-    _, rules = mine_product_rules(spark, root)
-    suggestions = recommend(receipt_baskets(spark, root), rules, 3, basket_col="receipt_id",
-                            item_name="product_id")
+    baskets = cut_lineage(receipt_baskets(spark, root))
+    _, rules = mine_product_rules(spark, baskets)
+    suggestions = recommend(baskets, rules, 3, basket_col="receipt_id", item_name="product_id")
     return write_table(suggestions, output_path(spark, "product_suggestions"))
 
 
