@@ -14,8 +14,12 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Receipt lines with exact repeats counted once."""
-    return lines(spark, root).distinct()
+    """Receipt lines with repeats counted once.
+
+    Rows that share receipt and line number are the same line, so only the key and the
+    columns a job uses are read and shuffled.
+    """
+    return lines(spark, root).dropDuplicates(["receipt_id", "line_no"])
 
 
 def product_attribute(spark: SparkSession, root: str, column: str, unknown: str | None = None) -> DataFrame:

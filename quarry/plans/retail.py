@@ -103,7 +103,8 @@ def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per ingest day: rows, late rows (over an hour), repeated rows, missing product or price."""
     raw = lines(spark, root)
     # Collapse exact repeats with their multiplicity; every count below weighs by it.
-    grouped = raw.groupBy(*raw.columns).agg(F.count("*").alias("_m"))
+    used = ["product_id", "unit_price", "event_ts", "ingest_ts"]
+    grouped = raw.groupBy("receipt_id", "line_no").agg(F.count("*").alias("_m"), *(F.first(c).alias(c) for c in used))
     delay_us = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("ingest_ts"))
     late = F.col("ingest_ts") > F.col("event_ts") + F.expr("INTERVAL 1 HOUR")
     return grouped.groupBy(F.to_date("ingest_ts").alias("day")).agg(
@@ -118,7 +119,7 @@ def late_line_report(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Error metrics between till totals and totals recomputed from each receipt's lines."""
-    keyed = lines(spark, root).dropDuplicates(["receipt_id", "line_no"])
+    keyed = distinct_lines(spark, root)
     amount = F.col("quantity") * F.coalesce("unit_price", F.lit(0.0)) * (1 - F.coalesce("discount", F.lit(0.0)))
     predicted = keyed.groupBy("receipt_id").agg(F.sum(amount).alias("predicted"))
     pairs = predicted.join(receipts(spark, root).select("receipt_id", F.col("total_amount").alias("actual")),
