@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import content_sort, mixing, packing, simhash, site_quality
-from quarry.llm.queries import site_columns
+from quarry.llm import content_sort, mixing, simhash, site_quality
+from quarry.llm.queries import pack_by_tokens, site_columns
 from quarry.sources.storage import cut_lineage
 
 
@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places of all documents in training sequences."""
-    return packing.pack_documents(docs, mixing.token_estimate("text"))
+    return pack_by_tokens(docs)
 
 
 STAGES = [

@@ -32,6 +32,11 @@ def site_columns(docs: DataFrame) -> tuple[Column, Column]:
     return docs["source"], docs["lang"]
 
 
+def pack_by_tokens(docs: DataFrame) -> DataFrame:
+    """Places of all documents in training sequences, in tokens; each document ends with an end mark."""
+    return packing.pack_documents(token_counts.token_counts(docs, _tokenizer()), F.col("n_tokens") + 1)
+
+
 def site_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, from its text and its site: ``doc_id``, ``quality``, ``kept``."""
     docs = _documents(spark, root)
@@ -73,7 +78,7 @@ def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document placed in training sequences of several lengths."""
-    return packing.pack_documents(_documents(spark, root), mixing.token_estimate("text"))
+    return pack_by_tokens(_documents(spark, root))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm.byte_bpe import load
 from quarry.llm.language_id import ORDER, UNKNOWN, ContextTrees, fit_languages, grams, padded, predict_languages
 from quarry.llm.mixing import mix_sources, plan_mix
 from quarry.llm.packing import CAPACITIES, pack, pack_documents
+from quarry.llm.queries import packed_sequences
 from quarry.llm.token_counts import count_tokens, token_counts
 from quarry.llm.training_order import permute, read_records, write_training_order
 
@@ -68,6 +70,14 @@ def test_packing_is_complete_and_overlaps_nothing(odd_docs, odd_rows, no_docs):
     assert pack_documents(no_docs, F.lit(1)).count() == 0
 
 
+def test_documents_are_packed_by_their_tokens(spark, small, tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    tokens = {r.doc_id: len(library.encode(r.text or "", add_special_tokens=False)) + 1 for r in docs.collect()}
+    for packed in (packed_sequences(spark, small), corpus_pipeline.pack(spark, docs, small)):
+        assert {r.doc_id: r.n for r in packed.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()} == tokens
+
+
 def test_packing_wastes_little():
     lengths = np.random.default_rng(4).lognormal(6, 1, 5000).astype(int).clip(1, 8192)
     _, _, sizes = pack(lengths)
