@@ -3,15 +3,16 @@
 Beside three patterns, every long run of code characters is put through a battery of
 randomness tests over the alphabet it seems to be written in: chi-squared uniformity, runs
 about the middle, and serial correlation. Short strings pass such tests by luck, so each
-candidate is paired with a decoy, as many letters of ordinary prose from its own document.
-Per string length, the score needed is the lowest at which decoys make up at most a set
-share of what passes.
+candidate comes with decoys, equally long stretches of ordinary prose from its own document.
+Per string length, the score needed is the lowest at which, going by the decoys' luck, at most
+a set share of what passes is not random. Rare lengths are judged with their neighbours.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -43,9 +44,23 @@ ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
 _CODES = [{c: i for i, c in enumerate(a)} for a in ALPHABETS]
 FALSE_SHARE = 0.05
 SCORE_STEPS = 200
+LONGEST = 64
+# Decoys for each of the first candidates of a document. Later ones get one each, so that texts
+# full of code runs stay cheap to scan.
+DECOYS, FIRST = 40, 10
+# Lengths with fewer decoys than this are pooled with their neighbours.
+MIN_DECOYS = 400
+# Stands in where a document has too little prose of its own.
+_PROSE = """When the rain had stopped, we walked down to the harbour and looked at the boats that had come
+in during the night. Most of them were small, and their owners knew each other well. An old man
+told us how he had learnt to mend nets from his mother, who could judge the weather by the colour
+of the sky. Nobody hurried, because the market would not open before eight. Later we bought bread
+and some apples, sat on the wall by the church and made plans for the next few days. If the wind
+turned, a ferry would take us across to the island, where friends of my sister keep a quiet house
+with a large garden. Otherwise we could visit the museum, write letters or just go on reading."""
 
 _SPAN = "struct<start: int, kind: int, stop: int>"
-_FOUND = f"doc_id long, text_key long, base array<{_SPAN}>, codes array<struct<start: int, stop: int, size: int, score: int, decoy: int>>"
+_FOUND = f"doc_id long, text_key long, base array<{_SPAN}>, codes array<struct<start: int, stop: int, size: int, score: int, digest: long, decoys: array<int>>>"
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -82,32 +97,44 @@ def randomness(string: str) -> float:
     return math.exp(-logs) * (1 + logs + logs * logs / 2)
 
 
-def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Code runs outside the known spans, with their score and that of a decoy from the prose around them."""
-    found = []
+def _prose(text: str) -> str:
+    """Letters of a text outside its code runs, made up to what the decoys of one candidate need."""
+    letters = _NOT_LETTER.sub("", _CODE.sub(" ", text))
+    return letters if len(letters) >= DECOYS * LONGEST else letters + _NOT_LETTER.sub("", _PROSE)
+
+
+def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int, list[int]]]:
+    """Code runs outside the known spans, with their score, a digest and the scores of decoys from the document's prose."""
+    found, prose, at = [], "", 0
     starts, reach = [s[0] for s in known], list(accumulate((s[2] for s in known), max))
     for m in _CODE.finditer(text):
         before = bisect_left(starts, m.end())
         if before and reach[before - 1] > m.start():
             continue
-        size = m.end() - m.start()
-        near = text[max(0, m.start() - 8 * size):m.start()] + " " + text[m.end():m.end() + 8 * size]
-        prose = _NOT_LETTER.sub("", near)[:size]
-        decoy = int(randomness(prose) * SCORE_STEPS) if len(prose) == size else 0
-        found.append((m.start(), m.end(), min(size, 64), int(randomness(m[0]) * SCORE_STEPS), decoy))
+        size = min(m.end() - m.start(), LONGEST)
+        prose = prose or _prose(text)
+        decoys = []
+        for _ in range(DECOYS if len(found) < FIRST else 1):
+            # Read round in a circle: the end goes on with the beginning.
+            decoy = prose[at:at + size]
+            decoy += prose[:size - len(decoy)]
+            decoys.append(int(randomness(decoy) * SCORE_STEPS))
+            at = (at + size) % len(prose)
+        found.append((m.start(), m.end(), size, int(randomness(m[0]) * SCORE_STEPS), zlib.crc32(m[0].encode()), decoys))
     return found
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "stop")]))
-    code = pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "stop", "size", "score", "decoy")]))
+    code = pa.list_(pa.struct([*((n, pa.int32()) for n in ("start", "stop", "size", "score")),
+                               ("digest", pa.int64()), ("decoys", pa.list_(pa.int32()))]))
     for batch in batches:
         base, codes = [], []
         for value in batch["body"]:
             text = value.as_py() or ""
             known = pattern_spans(text)
             base.append([dict(zip(("start", "kind", "stop"), s)) for s in known])
-            codes.append([dict(zip(("start", "stop", "size", "score", "decoy"), c)) for c in _candidates(text, known)])
+            codes.append([dict(zip(("start", "stop", "size", "score", "digest", "decoys"), c)) for c in _candidates(text, known)])
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(base, span), pa.array(codes, code)],
                                          names=["doc_id", "text_key", "base", "codes"])
 
@@ -115,22 +142,28 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score_limits(codes: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
     """Lowest score that counts as random for each string length (64: that or longer).
 
-    ``codes`` has ``size``, ``score`` and ``decoy``. Lengths at which decoys may make up more
-    than ``false_share`` whatever the score have no limit: nothing of that length is reported.
+    ``codes`` has ``size``, ``score``, ``digest`` and ``decoys``. A string counts once, however
+    many texts repeat it. A length with few decoys is judged by all strings of the nearest
+    lengths that together have enough. Where chance may account for more than ``false_share``
+    of what passes, whatever the score, a length has no limit: nothing of it is reported.
     """
-    scores = codes.select("size", F.explode(F.array(
-        F.struct(F.col("score").alias("at"), F.lit(1).alias("real"), F.lit(0).alias("false")),
-        F.struct(F.col("decoy").alias("at"), F.lit(0).alias("real"), F.lit(1).alias("false")))).alias("x")).select("size", "x.*")
-    # At most 45 lengths times the number of score steps.
-    counts = scores.groupBy("size", "at").agg(F.sum("real").alias("real"), F.sum("false").alias("false")).collect()
+    real, false = np.zeros((2, LONGEST + 1, SCORE_STEPS + 1), np.int64)
+    strings = codes.select("size", F.col("score").alias("at"), "digest").distinct()
+    decoys = codes.select("size", F.explode("decoys").alias("at"))
+    for table, scores in ((real, strings), (false, decoys)):
+        # At most 45 lengths times the number of score steps.
+        for size, at, n in scores.groupBy("size", "at").count().collect():
+            table[size, at] = n
     limits: dict[int, int] = {}
-    totals: dict[int, tuple[int, int]] = {}
-    for row in sorted(counts, key=lambda r: -r["at"]):
-        real, false = totals.get(row["size"], (0, 0))
-        totals[row["size"]] = real, false = real + row["real"], false + row["false"]
+    for size in np.flatnonzero(real.any(axis=1)).tolist():
+        pools = (slice(max(size - width, 0), size + width + 1) for width in range(LONGEST + 1))
+        pool = next((p for p in pools if false[p].sum() >= MIN_DECOYS), slice(None))
+        # Strings and decoys with at least each score.
+        passed, lucky = (np.cumsum(table[pool].sum(axis=0)[::-1])[::-1] for table in (real, false))
         # One decoy more than seen: a few lucky strings alone never make a limit.
-        if row["at"] > 0 and false + 1 <= false_share * real:
-            limits[row["size"]] = row["at"]
+        holds = (lucky + 1) * passed[0] <= false_share * passed * lucky[0]
+        if holds[1:].any():
+            limits[size] = int(np.argmax(holds[1:])) + 1
     return limits
 
 
