@@ -18,10 +18,11 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEATED_PERCENT = 30
-# A line is boilerplate from this share of its host's documents on, and in no fewer than
-# MIN_SHARERS of them.
+# A line is boilerplate if at least MIN_SHARERS documents of its host share it. Shorter lines
+# than LONG_LINE words also recur by chance, so they need this share of the documents as well.
 MAX_LINE_SHARE = 0.01
 MIN_SHARERS = 10
+LONG_LINE = 8
 # A document is depleted when less than this share of its words is left.
 MIN_LEFT = 0.5
 
@@ -85,16 +86,19 @@ def frequent_lines(metrics: DataFrame, max_share: float = MAX_LINE_SHARE, min_sh
     """Lines above the limit of their host: ``host``, ``line``, ``sharers``, ``first_text``.
 
     Documents with the same text count once, so copies do not turn a text into boilerplate.
-    A host has at most (lines per document / ``max_share``) such lines, however large it is.
+    Lines of ``LONG_LINE`` words or more have the same limit on hosts of any size; that of
+    shorter ones grows with the host.
     """
     texts = metrics.groupBy("host", "text_key").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
     limits = metrics.groupBy("host", "text_key").agg(F.lit(1)).groupBy("host").agg(
         F.greatest(F.lit(min_sharers), F.ceil(F.count("*") * max_share)).alias("limit"))
-    lines = texts.select("host", "text_key", "doc_id", F.explode(F.array_distinct("lines.line")).alias("line"))
+    lines = texts.select("host", "text_key", "doc_id", F.explode(F.array_distinct("lines")).alias("at"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    counted = lines.groupBy("host", "line").agg(F.count("*").alias("sharers"), F.min(order).alias("first"))
+    counted = lines.groupBy("host", "at.line").agg(F.count("*").alias("sharers"), F.min(order).alias("first"),
+                                                   F.max("at.words").alias("words"))
     limits, _ = broadcast_if_small(cut_lineage(limits))
-    return counted.join(limits, "host").filter("sharers >= limit").select(
+    limit = F.when(F.col("words") >= LONG_LINE, min_sharers).otherwise(F.col("limit"))
+    return counted.join(limits, "host").filter(F.col("sharers") >= limit).select(
         "host", "line", "sharers", F.col("first.text_key").alias("first_text"))
 
 
