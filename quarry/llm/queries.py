@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (content_sort, language_id, line_frequency, mixing, packing, secret_scan, simhash, site_quality,
-                        token_counts, training_order)
+                        token_counts, training_order, whitening)
 from quarry.sources.storage import output_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -104,3 +104,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def content_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Exact duplicates: the row that stays for every document."""
     return content_sort.exact_duplicates(_documents(spark, root)).drop("text_key")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Leading whitened components of every embedding, from exact integer statistics.
+
+    ``deviation`` is null where it exceeds a 64-bit integer.
+    """
+    table = spark.read.parquet(f"{root}/embeddings.parquet")
+    found = whitening.whitened_components(table, F.col("embedding"), F.col("vec_id"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
