@@ -138,16 +138,18 @@ def mix_sources(docs: DataFrame, plan: DataFrame, source: Column, seed: int = SE
     """``docs`` once for every pass they are in, with ``mix_pass`` and ``mix_position``.
 
     Sorted by ``mix_position`` (0 to 1), every stretch of the result holds the sources by
-    their weights. Rows that repeat an id go through the same passes.
+    their weights. Rows that repeat an id go through the same passes. Where ``docs`` has a
+    column of one of these names already, it keeps its values and the new column gets
+    underscores appended.
     """
-    name = free_name(docs, "mix_source")
+    name, plan_name, turn, place = (free_name(docs, n) for n in ("mix_source", "mix_plan", "mix_pass", "mix_position"))
     small, _ = broadcast_if_small(plan.select(F.col("source").alias(name), "passes", "cut", (F.col("budget") / F.col("tokens")).alias("length")))
-    small = small.select(name, F.struct("passes", "cut", "length").alias("mix_plan"))
-    identity = F.col(id_column).cast("long")
-    last = F.shiftrightunsigned(_order_key(identity, F.col("mix_plan.passes"), seed), 64 - BLOCK_BITS * LEVELS)
-    turns = F.col("mix_plan.passes") + F.when(last < F.col("mix_plan.cut"), 1).otherwise(0)
+    small = small.select(name, F.struct("passes", "cut", "length").alias(plan_name))
+    identity, dealt_by = F.col(id_column).cast("long"), F.col(plan_name)
+    last = F.shiftrightunsigned(_order_key(identity, dealt_by["passes"], seed), 64 - BLOCK_BITS * LEVELS)
+    turns = dealt_by["passes"] + F.when(last < dealt_by["cut"], 1).otherwise(0)
     joined = docs.withColumn(name, F.coalesce(source, F.lit(""))).join(small, name)
-    dealt = joined.filter(turns > 0).withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), turns - 1)))
-    along = F.shiftrightunsigned(_order_key(identity, F.col("mix_pass"), seed), 11) / F.lit(float(2**53))
-    position = (F.col("mix_pass") + along) / F.col("mix_plan.length")
-    return dealt.withColumn("mix_position", F.least(position, F.lit(1.0))).select(*docs.columns, "mix_pass", "mix_position")
+    dealt = joined.filter(turns > 0).withColumn(turn, F.explode(F.sequence(F.lit(0).cast("long"), turns - 1)))
+    along = F.shiftrightunsigned(_order_key(identity, F.col(turn), seed), 11) / F.lit(float(2**53))
+    position = (F.col(turn) + along) / dealt_by["length"]
+    return dealt.withColumn(place, F.least(position, F.lit(1.0))).select(*docs.columns, turn, place)

@@ -44,10 +44,11 @@ ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
 _CODES = [{c: i for i, c in enumerate(a)} for a in ALPHABETS]
 FALSE_SHARE = 0.05
 SCORE_STEPS = 200
+# Strings up to this length are judged length by length, longer ones in bands of about a fifth.
 LONGEST = 64
-# Decoys for each of the first candidates of a document. Later ones get one each, so that texts
-# full of code runs stay cheap to scan.
-DECOYS, FIRST = 40, 10
+LENGTH_CLASSES = 200
+# Decoys for each candidate.
+DECOYS = 40
 # Lengths with fewer decoys than this are pooled with their neighbours.
 MIN_DECOYS = 400
 # Stands in where a document has too little prose of its own.
@@ -103,6 +104,11 @@ def _prose(text: str) -> str:
     return letters if len(letters) >= DECOYS * LONGEST else letters + _NOT_LETTER.sub("", _PROSE)
 
 
+def length_class(length: int) -> int:
+    """Strings of one class are judged together: the length itself, or the band of a long string."""
+    return length if length <= LONGEST else LONGEST + math.ceil(4 * math.log2(length / LONGEST))
+
+
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int, list[int]]]:
     """Code runs outside the known spans, with their score, a digest and the scores of decoys from the document's prose."""
     found, prose, at = [], "", 0
@@ -111,16 +117,17 @@ def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
         before = bisect_left(starts, m.end())
         if before and reach[before - 1] > m.start():
             continue
-        size = min(m.end() - m.start(), LONGEST)
+        size = m.end() - m.start()
         prose = prose or _prose(text)
         decoys = []
-        for _ in range(DECOYS if len(found) < FIRST else 1):
+        for _ in range(DECOYS):
             # Read round in a circle: the end goes on with the beginning.
             decoy = prose[at:at + size]
-            decoy += prose[:size - len(decoy)]
+            while len(decoy) < size:
+                decoy += prose[:size - len(decoy)]
             decoys.append(int(randomness(decoy) * SCORE_STEPS))
             at = (at + size) % len(prose)
-        found.append((m.start(), m.end(), size, int(randomness(m[0]) * SCORE_STEPS), zlib.crc32(m[0].encode()), decoys))
+        found.append((m.start(), m.end(), length_class(size), int(randomness(m[0]) * SCORE_STEPS), zlib.crc32(m[0].encode()), decoys))
     return found
 
 
@@ -140,23 +147,23 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def score_limits(codes: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
-    """Lowest score that counts as random for each string length (64: that or longer).
+    """Lowest score that counts as random for each :func:`length_class`.
 
     ``codes`` has ``size``, ``score``, ``digest`` and ``decoys``. A string counts once, however
     many texts repeat it. A length with few decoys is judged by all strings of the nearest
     lengths that together have enough. Where chance may account for more than ``false_share``
     of what passes, whatever the score, a length has no limit: nothing of it is reported.
     """
-    real, false = np.zeros((2, LONGEST + 1, SCORE_STEPS + 1), np.int64)
+    real, false = np.zeros((2, LENGTH_CLASSES, SCORE_STEPS + 1), np.int64)
     strings = codes.select("size", F.col("score").alias("at"), "digest").distinct()
     decoys = codes.select("size", F.explode("decoys").alias("at"))
     for table, scores in ((real, strings), (false, decoys)):
-        # At most 45 lengths times the number of score steps.
+        # At most the number of length classes times that of score steps.
         for size, at, n in scores.groupBy("size", "at").count().collect():
             table[size, at] = n
     limits: dict[int, int] = {}
     for size in np.flatnonzero(real.any(axis=1)).tolist():
-        pools = (slice(max(size - width, 0), size + width + 1) for width in range(LONGEST + 1))
+        pools = (slice(max(size - width, 0), size + width + 1) for width in range(LENGTH_CLASSES))
         pool = next((p for p in pools if false[p].sum() >= MIN_DECOYS), slice(None))
         # Strings and decoys with at least each score.
         passed, lucky = (np.cumsum(table[pool].sum(axis=0)[::-1])[::-1] for table in (real, false))

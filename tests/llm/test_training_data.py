@@ -60,6 +60,13 @@ def test_mix_of_odd_and_empty_tables(odd_docs, odd_rows, no_docs):
         assert mixed.columns[:-2] == docs.columns and mixed.filter("mix_pass = 0").count() == n
 
 
+def test_mix_keeps_columns_that_share_its_names(sourced):
+    docs = sourced.selectExpr("*", "'plan' as mix_plan", "doc_id as mix_pass", "-doc_id as Mix_Position", "1 as mix_source")
+    mixed = mix_sources(docs, plan_mix(docs, F.col("source"), F.col("tokens")), F.col("source"))
+    assert mixed.columns == [*docs.columns, "mix_pass_", "mix_position_"]
+    assert mixed.filter("mix_plan != 'plan' or mix_pass != doc_id or Mix_Position != -doc_id or mix_source != 1").count() == 0
+
+
 def test_packing_is_complete_and_overlaps_nothing(odd_docs, odd_rows, no_docs):
     found = pack_documents(odd_docs, F.length("text") % 20000).toPandas()
     assert sorted(found[found.start == 0].doc_id.fillna(-1).astype(int)) == sorted(-1 if r[0] is None else r[0] for r in odd_rows)
@@ -96,6 +103,13 @@ def test_token_counts_match_the_library(odd_docs, odd_rows, no_docs, tokenizer,
     assert token_counts(no_docs, tokenizer).count() == 0
 
 
+def test_long_blank_runs_are_counted(spark, tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    texts = [" " * 2_000_000, "a" + "\n" * 1_200_000 + "b c", "word " * 20_000 + "\t" * 60_000 + "end"]
+    found = token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {i: len(library.encode(t, add_special_tokens=False)) for i, t in enumerate(texts)}
+
+
 def test_chunks_are_joined_without_changing_a_count(tokenizer):
     bpe, rng = load(tokenizer), random.Random(7)
     parts = ["word", " ", "  ", "\n", "\n\n", "'s", "'re", "don't", "123", "東京", "é", " ", "!?", "<|endoftext|>", "<|", "|>", "a" * 70, " " * 40, "\t"]
