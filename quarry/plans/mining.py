@@ -211,14 +211,10 @@ def incremental_brand_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """
     from quarry.streaming.incremental_itemsets import itemsets_after, update_itemsets
 
-    pairs = (
-        lines(spark, root).where(F.col("product_id").isNotNull())
-        .select(F.col("receipt_id").alias("basket"), "product_id", F.col("ingest_ts").alias("ts"))
-        .join(product_attribute(spark, root, "brand"), "product_id")
-        .select("basket", "item", "ts")
-    )
+    sold = lines(spark, root).select(F.col("receipt_id").alias("basket"), "product_id", F.col("ingest_ts").alias("ts"))
+    brands = product_attribute(spark, root, "brand")
     state = output_path(spark, "incremental_brand_itemsets", source_key(root))
-    latest = update_itemsets(spark, pairs, state, BRAND_SUPPORT)
+    latest = update_itemsets(spark, sold, state, BRAND_SUPPORT, to_pairs=lambda new: new.join(brands, "product_id").drop("product_id"))
     return itemsets_after(spark, state, latest)
 
 

@@ -24,6 +24,7 @@ so a run stopped at any point resumes at the first batch of the unfinished pass.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,17 +143,17 @@ def histograms_by_version(previous: DataFrame, events: DataFrame, first: int, la
     return expanded.select("v", "items", weight_at(F.col("v")).alias("w")).where(F.col("w") > 0)
 
 
-def apply_pass(spark: SparkSession, pairs: DataFrame, state: str, arrived: dict[dt.date, str], version: int,
-               min_support: float | Fraction) -> int:
+def apply_pass(spark: SparkSession, rows: DataFrame, state: str, arrived: dict[dt.date, str], version: int,
+               min_support: float | Fraction, to_pairs: Callable[[DataFrame], DataFrame]) -> int:
     """Apply the batches of ``arrived`` (in order) on top of state ``version``; returns the new version.
 
-    ``pairs`` holds ``basket, item, ts`` rows; those of other batches are ignored.
+    Rows of other batches are left out before ``to_pairs`` turns the rest into ``basket, item, ts``.
     """
     batches = list(arrived)
     first, last = version + 1, version + len(batches)
     # One row per batch of the pass.
     order = spark.createDataFrame([(b, version + 1 + j) for j, b in enumerate(batches)], "batch DATE, v INT")
-    new_pairs = (_between(pairs, batches[0], batches[-1])
+    new_pairs = (to_pairs(_between(rows, batches[0], batches[-1]).where(F.to_date("ts").isin(batches)))
                  .select("basket", "item", F.to_date("ts").alias("batch"))
                  .join(F.broadcast(order), "batch")
                  .groupBy("basket", "item").agg(F.min("v").alias("v")))
@@ -183,9 +184,9 @@ def _day_start(day: dt.date):
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def _between(pairs: DataFrame, first: dt.date | None, last: dt.date | None = None) -> DataFrame:
+def _between(rows: DataFrame, first: dt.date | None, last: dt.date | None = None) -> DataFrame:
     """Rows whose arrival day lies in ``first..last``: a range on ``ts`` the scan can skip by."""
-    out = pairs
+    out = rows
     if first is not None:
         out = out.where(F.col("ts") >= _day_start(first))
     if last is not None:
@@ -197,9 +198,14 @@ def _between(pairs: DataFrame, first: dt.date | None, last: dt.date | None = Non
 PASS_ROW_BUDGET = 20_000_000
 
 
-def update_itemsets(spark: SparkSession, pairs: DataFrame, state: str, min_support: float | Fraction,
-                    max_batches: int | None = None, row_budget: int = PASS_ROW_BUDGET) -> dt.date | None:
-    """Apply every pending batch of ``pairs`` (``basket, item, ts``) in date order.
+def update_itemsets(spark: SparkSession, rows: DataFrame, state: str, min_support: float | Fraction,
+                    max_batches: int | None = None, row_budget: int = PASS_ROW_BUDGET,
+                    to_pairs: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dt.date | None:
+    """Apply every pending batch of ``rows`` in date order.
+
+    ``rows`` have ``basket``, the time of arrival ``ts``, and whatever ``to_pairs`` needs to
+    turn them into ``basket, item, ts``. It sees the rows of pending batches only, so a join
+    in it never touches history.
 
     A batch is a calendar date of ``ts``; it is pending until all its rows so far are
     applied, and beside the times only rows of pending days are read. A pass takes as many batches as keep its per-version
@@ -209,16 +215,16 @@ def update_itemsets(spark: SparkSession, pairs: DataFrame, state: str, min_suppo
     itemset table is the current one.
     """
     done = _applied(spark, state)
-    found = arrivals(pairs, "ts")
+    found = arrivals(rows, "ts")
     todo = [day for day, seen in found.items() if done.get(day, (0, ""))[1] != seen][:max_batches]
     if not todo:
         return _newest(spark, state)
     version = max((v for v, _ in done.values()), default=0)
-    sets = _histogram(spark, state, version).count() + _between(pairs, todo[0], todo[-1]).select("basket").distinct().count()
+    sets = _histogram(spark, state, version).count() + _between(rows, todo[0], todo[-1]).select("basket").distinct().count()
     per_pass = max(1, row_budget // max(sets, 1))
     for start in range(0, len(todo), per_pass):
         chunk = todo[start:start + per_pass]
-        version = apply_pass(spark, pairs, state, {day: found[day] for day in chunk}, version, min_support)
+        version = apply_pass(spark, rows, state, {day: found[day] for day in chunk}, version, min_support, to_pairs)
     passes = {end for _, v, end, _ in _markers(spark, state) if v == end}
     bases = [int(n) for n in list_names(spark, f"{state}/baskets-bases") if n.isdigit()]
     if len([p for p in passes if p > max(bases, default=0)]) >= COMPACT_AFTER_PASSES:

@@ -100,6 +100,24 @@ def test_an_episode_may_pause_for_days(spark, tmp_path):
     assert found == {1: (2, 3.0), 2: (1, 5.0), 3: (1, 0.0), 4: (1, 0.0)}
 
 
+def test_rows_after_the_grace_period_are_ignored(spark, tmp_path):
+    def step(episode, number, reward, done, minutes):
+        return episode, number, "agent", "env", 0, reward, done, DAY + dt.timedelta(minutes=minutes)
+
+    folder, checkpoint, sink = (f"{tmp_path}/{n}" for n in ("feed", "checkpoint", "sink"))
+    files = [[step(1, 0, 1.0, False, 0), step(1, 1, 2.0, True, 1), step(2, 0, 0.0, False, 14)],
+             # The watermark has passed the first episode's grace period when these rows arrive.
+             [step(1, 2, 50.0, True, 16), step(2, 1, 3.0, False, 17)],
+             [step(1, 3, 70.0, True, 40), step(2, 2, 4.0, True, 41)], [step(3, 0, 0.0, False, 90)], [step(1, 4, 90.0, True, 200)]]
+    for number, rows in enumerate(files):
+        feed(spark, folder, number, rows, "episode_steps")
+        if number != 0:
+            run_episode_returns(spark, folder, checkpoint, sink)
+    found = [(r.episode_id, r.steps, r.total_reward) for r in spark.read.parquet(sink).collect()]
+    assert sorted(found) == [(1, 2, 3.0), (2, 3, 7.0)]
+    assert episode_returns_snapshot(spark, folder, checkpoint, sink).count() == 2
+
+
 def records(table, rows):
     """Rows of a table from dictionaries; columns that are not given are null."""
     names = [c.split()[0] for c in SCHEMAS[table].split(",")]
