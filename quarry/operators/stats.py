@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,19 @@ def pearson(x: Column, y: Column) -> Column:
     return F.when(denominator > 0, F.try_divide(F.covar_pop(xb, yb), denominator))
 
 
+def chi_square_tail(statistic: str | Column) -> Column:
+    """Upper tail of the chi-square distribution with one degree of freedom; null stays null.
+
+    There is no built-in expression for it, so this is for results, not for large inputs.
+    """
+    @F.pandas_udf("double")
+    def tail(values: pd.Series) -> pd.Series:
+        tails = values.map(lambda v: math.erfc(math.sqrt(v / 2)) if v == v else None).astype(float)
+        return tails.mask(tails < 1e-300, 0.0)
+
+    return tail(statistic)
+
+
 def _quantile_columns(probs: Sequence[float]) -> list[str]:
     return [f"q{i}" for i in range(len(probs))]
 

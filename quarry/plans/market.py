@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import backtest
 from quarry.operators.comoments import pairwise_correlation
 from quarry.operators.series import ohlc_bars, trailing
 from quarry.sources import ingest
@@ -75,3 +76,8 @@ def symbol_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """
     rets = minute_returns(spark, root).withColumn("day", F.to_date("minute"))
     return pairwise_correlation(rets, "symbol", "minute", "r", "day", min_common=MIN_COMMON_MINUTES)
+
+
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest of a 5 over 20 bar moving-average crossover on one-minute bars, against holding."""
+    return backtest.crossover_backtest(minute_bars(valid_ticks(spark, root)), "symbol", "minute", "close").withColumnRenamed("key", "symbol")

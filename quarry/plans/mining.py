@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +9,7 @@ from quarry.functions.columns import as_lower_key
 from quarry.operators.baskets import build_baskets as baskets_of
 from quarry.operators.itemsets import fpgrowth_itemsets, frequent_itemsets
 from quarry.operators.rules import association_rules, pair_rules, recommend
+from quarry.operators.stats import chi_square_tail
 from quarry.plans.common import attribute_pairs, lines, product_attribute
 from quarry.sources.storage import cut_lineage, output_path, source_key, write_table
 from quarry.sources.tables import read_table
@@ -242,13 +240,6 @@ def category_rule_significance(spark: SparkSession, root: str) -> DataFrame:
     n, x, y = F.col("n"), F.col("x"), F.col("y")
     # The sum over the four cells of the two-by-two table; the same for a rule and its reverse.
     statistic = F.try_divide(n * (F.col("freq") * n - x * y) ** 2, (x * (n - x)) * (y * (n - y)))
-
-    @F.pandas_udf("double")
-    def upper_tail(values: pd.Series) -> pd.Series:
-        """Chi-square tail with one degree of freedom; the result has a few rows per category pair."""
-        tails = values.map(lambda v: math.erfc(math.sqrt(v / 2)) if v == v else None).astype(float)
-        return tails.mask(tails < 1e-300, 0.0)
-
     tested = counted.withColumn("statistic", F.when(statistic < 1e-9, 0.0).otherwise(statistic))
-    p_value = F.when(F.col("statistic").isNotNull(), upper_tail("statistic"))
+    p_value = chi_square_tail("statistic")
     return tested.select("antecedent", "consequent", "freq", "lift", "statistic", p_value.alias("p_value"))

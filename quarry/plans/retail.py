@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import as_lower_key, as_upper_key
+from quarry.operators.forecast import forecast_weekly, whole_days
 from quarry.operators.ranking import grouped_positions, top_k_per_group
 from quarry.operators.sizing import broadcast_if_small
 from quarry.operators.stats import box_stats, histogram
@@ -175,3 +178,24 @@ def purchase_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return joined.select(F.add_months(F.lit("1970-01-01").cast("date"), F.col("cohort")).alias("cohort"),
                          (F.col("month") - F.col("cohort")).alias("months_since"), "shoppers", "active",
                          (F.col("active") / F.col("shoppers")).alias("retention"))
+
+
+FORECAST_FROM, FORECAST_DAYS = dt.date(2026, 6, 3), 28
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units of each category over the last four weeks, forecast from the days before, with the actual units.
+
+    ``naive`` repeats the units of the latest earlier day of the same weekday.
+    """
+    sold = distinct_lines(spark, root).where(F.col("product_id").isNotNull()).select("product_id", F.to_date("event_ts").alias("day"), "quantity")
+    daily = cut_lineage(sold.groupBy("product_id", "day").agg(F.sum("quantity").alias("value"))
+                        .join(product_attribute(spark, root, "category", unknown="unknown"), "product_id")
+                        .groupBy(F.col("item").alias("key"), "day").agg(F.sum("value").alias("value")))
+    forecast = forecast_weekly(daily, FORECAST_FROM, FORECAST_DAYS)
+    known = forecast.select("key").distinct()
+    actual = whole_days(daily, known, FORECAST_FROM, FORECAST_DAYS).withColumnRenamed("value", "actual")
+    last_week = whole_days(daily, known, FORECAST_FROM - dt.timedelta(days=7), 7).select(
+        "key", F.weekday("day").alias("weekday"), F.col("value").alias("naive"))
+    return forecast.join(actual, ["key", "day"]).withColumn("weekday", F.weekday("day")).join(last_week, ["key", "weekday"]).select(
+        F.col("key").alias("category"), "day", "forecast", "naive", "actual")

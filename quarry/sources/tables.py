@@ -33,6 +33,7 @@ SCHEMAS: dict[str, str] = {
     "metric_log": (
         "run_id BIGINT, experiment STRING, tag STRING, step BIGINT, value DOUBLE, wall_time TIMESTAMP_NTZ"
     ),
+    "stores": "store_id BIGINT, store_code STRING, region STRING, format STRING, floor_m2 INT, valid_from TIMESTAMP_NTZ",
     "images": "image_id BIGINT, path STRING, captured_at TIMESTAMP_NTZ, content BINARY",
 }
 
