@@ -5,7 +5,7 @@ what their other documents say: the share of good documents of every host is est
 hierarchical empirical Bayes, shrunk towards the global share, and the share of every path
 on a host is shrunk towards its host. How hard a level shrinks follows from how much its
 groups really differ, so a path with three documents says little and one with a million
-says what it measures.
+says what it measures. A document's own probability is left out of what its site adds to it.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def fit_logistic(shapes: np.ndarray, good: np.ndarray, penalty: float = 1.0, ste
 
 @dataclass(frozen=True)
 class SiteQuality:
-    """A fitted model: weights of the text model and the table of site log odds."""
+    """A fitted model: the text model and the table of site figures."""
 
     evidence: Callable[[Column], Column]
     sites: DataFrame
@@ -78,14 +78,16 @@ class SiteQuality:
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """``docs`` with the columns ``evidence``, ``site_log_odds`` and ``quality``.
 
-        Columns of ``docs`` with these names give way to the new ones.
+        ``docs`` are taken to be among the documents the sites were fitted on. A null text is
+        judged as an empty one, repeated rows are judged alike, and an unknown site adds
+        nothing. Columns of ``docs`` with the new names give way to the new ones.
         """
         scored, figures = self._figures(docs, text_column)
         own = [c for c in docs.columns if c.lower() not in figures]
         return scored.select(*own, *(figure.alias(name) for name, figure in figures.items()))
 
     def keep_good(self, docs: DataFrame, text_column: str = "text", keep_from: float = KEEP_FROM) -> DataFrame:
-        """Rows of ``docs`` whose probability of good quality is at least ``keep_from``, unchanged."""
+        """Rows of ``docs`` whose probability of good quality is at least ``keep_from``, unchanged (see :meth:`score`)."""
         scored, figures = self._figures(docs, text_column)
         return scored.filter(figures["quality"] >= keep_from).select(*docs.columns)
 
@@ -94,7 +96,8 @@ class SiteQuality:
         host, path, text, site = (free_name(docs, n) for n in ("site_host", "site_path", "text_odds", "site_odds"))
         sites, _ = broadcast_if_small(self.sites.toDF(host, path, site))
         keyed = docs.withColumns({text: self.evidence(F.col(text_column)), host: self.host, path: self.path})
-        evidence, odds = F.col(text), F.coalesce(site, F.lit(0.0))
+        evidence = F.col(text)
+        odds = F.coalesce(odds_from_others(F.col(site), 1 / (1 + F.exp(-evidence))), F.lit(0.0))
         return keyed.join(sites, [host, path], "left"), {
             "evidence": evidence, "site_log_odds": odds, "quality": 1 / (1 + F.exp(-(evidence + odds)))}
 
@@ -110,7 +113,8 @@ def text_evidence(weights: np.ndarray) -> Callable[[Column], Column]:
     return evidence
 
 
-def fit_text_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> np.ndarray:
+def fit_text_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, id_column: str = "doc_id",
+                   text_column: str = "text") -> np.ndarray:
     """Fit the text model on at most about ``fit_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null are left
@@ -125,7 +129,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     def shape(texts: pd.Series) -> pd.Series:
         return texts.map(text_shape)
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).join(F.broadcast(picked), "doc_id")
     rows = texts.select(shape("text").alias("shape"), "good").toPandas()
     if rows.good.nunique() < 2:
         return np.zeros(SHAPE)
@@ -147,34 +151,42 @@ def _prior_strength(groups: DataFrame, share: Column, expected: Column) -> float
     return float(min(max(found.chance / found.spread - 1, 1.0), STRONGEST_PRIOR))
 
 
-def site_log_odds(scored: DataFrame) -> DataFrame:
-    """Log odds each path adds to its documents: ``site_host``, ``site_path``, ``site_log_odds``.
+def site_figures(scored: DataFrame) -> DataFrame:
+    """What is known of each path: ``site_host``, ``site_path`` and ``site``, a struct of sums and priors.
 
     ``scored`` has the two site columns and ``p``, the probability from the text alone.
     Rows are summed per path before anything is shuffled, so a site of any size is cheap.
     """
     paths = cut_lineage(scored.groupBy("site_host", "site_path").agg(F.count("*").alias("n"), F.sum("p").alias("good")))
     total = paths.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    if not total.n:
-        return paths.select("site_host", "site_path", F.lit(0.0).alias("site_log_odds"))
-    overall = F.lit(min(max(total.good / total.n, 1e-6), 1 - 1e-6))
+    overall = F.lit(min(max((total.good or 0.0) / (total.n or 1), 1e-6), 1 - 1e-6))
     share = F.col("good") / F.col("n")
     hosts = paths.groupBy("site_host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    strength = _prior_strength(hosts, share, overall)
-    hosts = hosts.select("site_host", ((F.col("good") + strength * overall) / (F.col("n") + strength)).alias("host_share"))
+    host_prior = _prior_strength(hosts, share, overall)
+    hosts = hosts.select("site_host", F.col("n").alias("host_n"), F.col("good").alias("host_good"))
     paths = paths.join(hosts, "site_host")
-    strength = _prior_strength(paths, share, F.col("host_share"))
-    posterior = (F.col("good") + strength * F.col("host_share")) / (F.col("n") + strength)
-    odds = F.log(posterior / (1 - posterior)) - F.log(overall / (1 - overall))
-    return cut_lineage(paths.select("site_host", "site_path", odds.alias("site_log_odds")))
+    host_share = (F.col("host_good") + host_prior * overall) / (F.col("host_n") + host_prior)
+    path_prior = _prior_strength(paths, share, host_share)
+    return cut_lineage(paths.select("site_host", "site_path", F.struct(
+        "n", "good", "host_n", "host_good", overall.alias("overall"), F.lit(host_prior).alias("host_prior"), F.lit(path_prior).alias("path_prior")).alias("site")))
 
 
-def fit_site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, fit_rows: int = FIT_ROWS) -> SiteQuality:
+def odds_from_others(site: Column, p: Column) -> Column:
+    """Log odds that the other documents of a site add to one of probability ``p``."""
+    host = (site["host_good"] - p + site["host_prior"] * site["overall"]) / (site["host_n"] - 1 + site["host_prior"])
+    share = (site["good"] - p + site["path_prior"] * host) / (site["n"] - 1 + site["path_prior"])
+    share = F.greatest(F.least(share, F.lit(1 - 1e-6)), F.lit(1e-6))
+    return F.log(share / (1 - share)) - F.log(site["overall"] / (1 - site["overall"]))
+
+
+def fit_site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, fit_rows: int = FIT_ROWS,
+                     id_column: str = "doc_id", text_column: str = "text") -> SiteQuality:
     """Fit the text model on labelled documents and the site shares on all documents.
 
-    Documents without a host or path share one nameless site.
+    Documents without a host or path share one nameless site, null texts count as empty and
+    repeated rows count each. Without documents, no site adds anything.
     """
-    evidence = text_evidence(fit_text_model(docs, labels, fit_rows))
+    evidence = text_evidence(fit_text_model(docs, labels, fit_rows, id_column, text_column))
     host, path = F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
-    scored = docs.select(host.alias("site_host"), path.alias("site_path"), (1 / (1 + F.exp(-evidence("text")))).alias("p"))
-    return SiteQuality(evidence, site_log_odds(scored), host, path)
+    scored = docs.select(host.alias("site_host"), path.alias("site_path"), (1 / (1 + F.exp(-evidence(F.col(text_column))))).alias("p"))
+    return SiteQuality(evidence, site_figures(scored), host, path)
