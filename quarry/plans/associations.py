@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import as_lower_key, as_upper_key
 from quarry.operators.asof import join_as_of
-from quarry.operators.rules import matched_baskets, pair_rules
+from quarry.operators.itemsets import frequent_itemsets
+from quarry.operators.rules import association_rules, matched_baskets, pair_rules, redundant_rules
 from quarry.operators.sequences import followed_pairs
 from quarry.operators.sizing import broadcast_if_small
 from quarry.operators.stats import chi_square_tail
 from quarry.plans.common import lines
-from quarry.plans.mining import PAIR_CONFIDENCE, PAIR_SUPPORT, category_baskets, mine_product_rules, receipt_baskets
-from quarry.sources.storage import cut_lineage
+from quarry.plans.mining import (BRAND_CONFIDENCE, BRAND_SUPPORT, PAIR_CONFIDENCE, PAIR_SUPPORT, brand_baskets, category_baskets,
+                                 mine_product_rules, receipt_baskets)
+from quarry.sources.storage import cut_lineage, output_path, write_table
 from quarry.sources.tables import read_table
 
 SEQUENCE_SUPPORT = 0.005
@@ -75,3 +77,13 @@ def basket_rule_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("receipts"), F.count("suggests").alias("fired"), F.count_if("suggests").alias("suggested"))
     return found.select("channel", "receipts", "fired", (F.col("fired") / F.col("receipts")).alias("coverage"),
                         "suggested", (F.col("suggested") / F.col("receipts")).alias("reach"))
+
+
+def rule_set_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Brand rules that a rule with fewer conditions covers; the others are written to ``brand_rules_short``."""
+    itemsets, totals = frequent_itemsets(brand_baskets(spark, root), BRAND_SUPPORT)
+    itemsets = cut_lineage(itemsets)
+    rules = cut_lineage(association_rules(itemsets, totals, BRAND_CONFIDENCE))
+    redundant = cut_lineage(redundant_rules(rules, itemsets))
+    write_table(rules.join(redundant, ["antecedent", "consequent"], "left_anti"), output_path(spark, "brand_rules_short"))
+    return redundant

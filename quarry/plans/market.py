@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import backtest
 from quarry.operators.comoments import pairwise_correlation
+from quarry.operators.ranking import top_k_per_group
 from quarry.operators.series import ohlc_bars, trailing
 from quarry.sources import ingest
 from quarry.sources.storage import output_path, write_table
@@ -81,3 +82,18 @@ def symbol_return_correlation(spark: SparkSession, root: str) -> DataFrame:
 def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Backtest of a 5 over 20 bar moving-average crossover on one-minute bars, against holding."""
     return backtest.crossover_backtest(minute_bars(valid_ticks(spark, root)), "symbol", "minute", "close").withColumnRenamed("key", "symbol")
+
+
+NEIGHBOURS = 10
+
+
+def symbol_return_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """For each symbol the ten others whose one-minute returns correlate most with its own.
+
+    Every pair is compared, by sums of symbol blocks; only the best of each symbol are returned.
+    """
+    pairs = symbol_return_correlation(spark, root).where(F.col("correlation").isNotNull())
+    both = F.array(F.struct(F.col("a").alias("symbol"), F.col("b").alias("neighbour")), F.struct(F.col("b").alias("symbol"), F.col("a").alias("neighbour")))
+    sides = pairs.select(F.explode(both).alias("s"), "n", "correlation").select("s.*", "n", "correlation")
+    best = top_k_per_group(sides, ["symbol"], [F.round("correlation", 9).desc(), F.asc("neighbour")], NEIGHBOURS)
+    return best.select("symbol", "rank", "neighbour", "n", "correlation")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import as_lower_key, as_upper_key
 from quarry.operators.forecast import forecast_weekly, whole_days
 from quarry.operators.ranking import grouped_positions, top_k_per_group
+from quarry.operators.shift import distribution_shift
 from quarry.operators.sizing import broadcast_if_small
 from quarry.operators.stats import box_stats, histogram
 from quarry.operators.tables import pivot_summary
@@ -199,3 +200,11 @@ def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
         "key", F.weekday("day").alias("weekday"), F.col("value").alias("naive"))
     return forecast.join(actual, ["key", "day"]).withColumn("weekday", F.weekday("day")).join(last_week, ["key", "weekday"]).select(
         F.col("key").alias("category"), "day", "forecast", "naive", "actual")
+
+
+def price_distribution_shift(spark: SparkSession, root: str) -> DataFrame:
+    """For every product, whether its prices of 2026 are distributed differently from those of 2025."""
+    year = F.year("event_ts")
+    sold = distinct_lines(spark, root).where(
+        F.col("product_id").isNotNull() & F.col("unit_price").isNotNull() & ~F.isnan("unit_price") & year.isin(2025, 2026))
+    return distribution_shift(sold, "product_id", "unit_price", year == 2026).withColumnRenamed("key", "product_id")
