@@ -1,32 +1,13 @@
-"""Table preparation: keep-first de-duplication, imputation, discretisation, pivots."""
+"""Table preparation: imputation, discretisation, pivots."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order``. Exact repeats collapse first, map-side."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.distinct().withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def drop_incomplete(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Rows with every ``required`` column present (NaN counts as missing for doubles)."""
-    cond = F.lit(True)
-    for c in required:
-        col = F.col(c)
-        present = col.isNotNull()
-        if dict(df.dtypes)[c] in ("double", "float"):
-            present = present & ~F.isnan(col)
-        cond = cond & present
-    return df.where(cond)
-
-
 def pivot_summary(df: DataFrame, index: Sequence[str], column: str, values: Sequence[str],
                   measure: str, names: Sequence[str] | None = None, total_name: str | None = None) -> DataFrame:
     """Sum of ``measure`` per index with one column per listed ``column`` value, in one pass.

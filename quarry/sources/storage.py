@@ -100,9 +100,3 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used as a commit record)."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created and no longer needs."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
