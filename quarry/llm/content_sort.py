@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from quarry.sources.storage import cut_lineage
 # rest. Splitters are sampled to the driver, so their size must not grow with the texts.
 SPLITTER_CHARS = 32
 
-_MARKED = "doc_id long, text_key long, text_sha256 string, alone boolean, repeated boolean, part int"
+_RUNS = "doc_id long, text_key long, text_sha256 string, repeated boolean, head boolean, keep_id long, group_size long, edge boolean"
 
 
 def normalised(text: str | Column) -> Column:
@@ -31,34 +30,51 @@ def normalised(text: str | Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " ")
 
 
-def _mark_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Flag sorted rows: ``alone`` if both neighbours differ, ``repeated`` if id and text
-    equal the row before. A partition's outer rows are never alone: their other neighbour
-    is in another partition."""
-    held, like_before, again = None, pa.array([True]), pa.array([False])
+def _same_as_before(column: pa.Array, last: pa.Scalar | None) -> np.ndarray:
+    """Whether each value equals the one before it; nulls equal each other. ``last`` precedes the first."""
+    before, after = column.slice(0, len(column) - 1), column.slice(1)
+    same = pc.fill_null(pc.equal(before, after), pc.and_(pc.is_null(before), pc.is_null(after)))
+    return np.concatenate([[last is not None and column[0].equals(last)], same.to_numpy(zero_copy_only=False)])
+
+
+def _closed(pieces: list[pa.Table], first_is_edge: bool, last_is_edge: bool) -> list[pa.RecordBatch]:
+    """Complete runs of equal texts, each row with its run's smallest id and length."""
+    rows = pa.concat_tables(pieces)
+    starts = np.flatnonzero(rows["head"].to_numpy())
+    sizes = np.diff(np.append(starts, rows.num_rows))
+    edge = np.zeros(len(starts), bool)
+    edge[0] |= first_is_edge
+    edge[-1] |= last_is_edge
+    keep = rows["doc_id"].take(pa.array(np.repeat(starts, sizes)))
+    rows = rows.append_column("keep_id", keep).append_column("group_size", pa.array(np.repeat(sizes, sizes)))
+    return rows.append_column("edge", pa.array(np.repeat(edge, sizes))).to_batches(max_chunksize=10_000)
+
+
+def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows into runs of equal texts by comparing each text in full with its neighbour.
+
+    Texts are let go at once; ids and digests of a run are held until it ends. The first and
+    last run of a partition are its edges: they may go on in the partitions beside it.
+    """
+    open_run, body, doc_id, first = [], None, None, True
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        before, after = rows.slice(0, rows.num_rows - 1), rows.slice(1)
-        same = pc.equal(after["body"], before["body"]).combine_chunks()
-        ids = pc.fill_null(pc.equal(after["doc_id"], before["doc_id"]),
-                           pc.and_(pc.is_null(after["doc_id"]), pc.is_null(before["doc_id"])))
-        like_before = pa.concat_arrays([like_before, same])
-        again = pa.concat_arrays([again, pc.and_(same, ids.combine_chunks())])
-        n = before.num_rows
-        yield _marked(before, pc.or_(like_before.slice(0, n), same), again.slice(0, n))
-        held, like_before, again = rows.slice(n).to_batches()[0], like_before.slice(n), again.slice(n)
-    if held is not None:
-        yield _marked(pa.Table.from_batches([held]), pa.array([True]), again)
-
-
-def _marked(rows: pa.Table, grouped: pa.Array, again: pa.Array) -> pa.RecordBatch:
-    columns = [rows[c].combine_chunks() if rows.num_rows else pa.array([], rows[c].type)
-               for c in ("doc_id", "text_key", "text_sha256")]
-    part = pa.array(np.full(rows.num_rows, TaskContext.get().partitionId(), np.int32))
-    return pa.RecordBatch.from_arrays([*columns, pc.invert(grouped), again, part],
-                                      names=["doc_id", "text_key", "text_sha256", "alone", "repeated", "part"])
+        same = _same_as_before(batch["body"], body)
+        repeated = same & _same_as_before(batch["doc_id"], doc_id)
+        body, doc_id = batch["body"][-1], batch["doc_id"][-1]
+        rows = pa.table({c: batch[c] for c in ("doc_id", "text_key", "text_sha256")}
+                        | {"repeated": pa.array(repeated), "head": pa.array(~same)})
+        last = int(np.flatnonzero(~same)[-1]) if not same.all() else None
+        if last is None:
+            open_run.append(rows)
+            continue
+        if open_run or last:
+            yield from _closed([*open_run, rows.slice(0, last)], first, False)
+            first = False
+        open_run = [rows.slice(last)]
+    if open_run:
+        yield from _closed(open_run, first, True)
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -72,27 +88,24 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     id that stays and the text, exactly one of them is kept. Other columns are ignored, and
     an empty table gives an empty result.
 
-    Rows are ordered by (leading characters, digest, id). The id is part of the range key,
-    so a text with any number of copies spreads over many partitions; groups cut by a
-    partition's edge are put together again by digest.
+    Rows are ordered by (leading characters, digest, id), so equal texts form one run that
+    starts with its smallest id. The id is part of the range key, so a text with any number
+    of copies spreads over many partitions. Only runs at the edge of a partition, two at
+    most in each, are put together by their digest.
     """
     body = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_key(F.col(text_column)).alias("text_key"),
                        normalised(F.col(text_column)).alias("body"))
     body = body.withColumn("text_sha256", F.sha2(F.col("body").cast("binary"), 256))
-    order = [F.substring("body", 1, SPLITTER_CHARS), F.col("text_sha256"), F.col("doc_id")]
+    order = [F.substring("body", 1, SPLITTER_CHARS), F.col("text_sha256"), F.asc_nulls_last("doc_id")]
     in_order = body.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = cut_lineage(in_order.mapInArrow(_mark_neighbours, _MARKED))
-
-    alone = marked.filter("alone").select("*", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    copies = marked.filter("not alone")
-    # Each partition's share of a group is summed and looked up on its own, so the copies of
-    # one text never meet in one task.
-    shares = copies.groupBy("text_sha256", "part").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    groups = shares.groupBy("text_sha256").agg(F.min("first").alias("keep_id"), F.sum("n").alias("group_size"))
-    shares = shares.select("text_sha256", "part").join(groups, "text_sha256")
-    grouped = copies.join(shares, ["text_sha256", "part"]).select(alone.columns)
+    runs = cut_lineage(in_order.mapInArrow(_number_runs, _RUNS))
+
+    # One row for each run at an edge: two for each partition at most, however large the table.
+    edges = runs.filter("edge and head").groupBy("text_sha256").agg(F.min("keep_id").alias("least"), F.sum("group_size").alias("total"))
+    whole = runs.join(F.broadcast(edges), "text_sha256", "left").withColumns({
+        "keep_id": F.coalesce("least", "keep_id"), "group_size": F.coalesce("total", "group_size")})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & ~F.col("repeated")
-    return alone.unionAll(grouped).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "text_key")
+    return whole.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "text_key")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -37,6 +37,25 @@ def test_a_text_with_copies_in_many_partitions_is_one_group(spark):
     assert [r.doc_id for r in copies.filter("kept").collect()] == [1]
 
 
+def test_runs_that_cross_batches_and_partitions_are_whole(spark):
+    rng = np.random.default_rng(12)
+    texts = [("", None, "a", "a\t", "b " * 40, "b " * 40 + "c", "hot")[i] for i in rng.choice(7, 3000, p=[.1, .05, .1, .05, .1, .1, .5])]
+    rows = [(None if i % 97 == 0 else i // 2, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = exact_duplicates(docs).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected, distinct = expected_copies(rows)
+    assert sorted(((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found), key=str) == expected
+    assert sum(r.kept for r in found) == distinct
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
