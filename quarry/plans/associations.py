@@ -12,6 +12,7 @@ from quarry.operators.rules import association_rules, matched_baskets, pair_rule
 from quarry.operators.sequences import followed_pairs
 from quarry.operators.sizing import broadcast_if_small
 from quarry.operators.stats import chi_square_tail
+from quarry.operators.substitutes import substitutes
 from quarry.plans.common import lines
 from quarry.plans.mining import (BRAND_CONFIDENCE, BRAND_SUPPORT, PAIR_CONFIDENCE, PAIR_SUPPORT, brand_baskets, category_baskets,
                                  mine_product_rules, receipt_baskets)
@@ -87,3 +88,14 @@ def rule_set_overlap(spark: SparkSession, root: str) -> DataFrame:
     redundant = cut_lineage(redundant_rules(rules, itemsets))
     write_table(rules.join(redundant, ["antecedent", "consequent"], "left_anti"), output_path(spark, "brand_rules_short"))
     return redundant
+
+
+SUBSTITUTES = 5
+
+
+def product_substitutes(spark: SparkSession, root: str) -> DataFrame:
+    """For each product up to five others that are bought with the same things, but rarely with it."""
+    bought = lines(spark, root).where(F.col("product_id").isNotNull()).select(
+        F.col("receipt_id").alias("basket"), F.col("product_id").alias("item")).distinct()
+    found = substitutes(cut_lineage(bought), SUBSTITUTES, min_together=5, min_shared=3)
+    return found.select(F.col("item").alias("product_id"), "rank", F.col("substitute").alias("substitute_id"), "similarity", "together")

@@ -6,12 +6,12 @@ import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
+from test_images import encode_png
 
 from quarry.functions.png import PngError, decode
 from quarry.operators.nearest import nearest_vectors
 from quarry.plans.imaging import similar_images
 from quarry.sources.tables import SCHEMAS
-from tests.test_images import encode_png
 
 
 def all_pairs(ids, vectors, radius):
