@@ -13,7 +13,7 @@ from quarry.operators.ranking import top_k_per_group
 from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.storage import cut_lineage
 
-BLOCK = 2000
+BLOCK = 500
 
 
 def pair_counts(baskets: DataFrame, min_count: int) -> DataFrame:
@@ -88,7 +88,9 @@ def substitutes(baskets: DataFrame, k: int, min_together: int, min_shared: int)
         F.when(F.col("block") <= F.col("with"), 0).otherwise(1).alias("side"), "item", "companion", "weight")
     barred = pairs.where(lift >= 1).select(F.col("a").alias("item"), F.col("b").alias("companion")).select(
         F.least(block, other).alias("ba"), F.greatest(block, other).alias("bb"), F.lit(2).alias("side"), "item", "companion", F.lit(0.0).alias("weight"))
-    found = dealt.unionAll(barred).groupBy("ba", "bb").applyInPandas(
+    # The rows are few and the work on them is not: a fixed number of partitions keeps them apart.
+    tasks = dealt.unionAll(barred).repartition(blocks * (blocks + 1), "ba", "bb")
+    found = tasks.groupBy("ba", "bb").applyInPandas(
         lambda rows: _compare_blocks(rows, min_shared, k), "item long, substitute long, similarity double")
 
     best = top_k_per_group(found, ["item"], [F.desc("similarity"), F.asc("substitute")], k)
