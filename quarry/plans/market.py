@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import backtest
 from quarry.operators.comoments import pairwise_correlation
+from quarry.operators.portfolio import minimum_variance, mixed
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.series import ohlc_bars, trailing
 from quarry.sources import ingest
-from quarry.sources.storage import output_path, write_table
+from quarry.sources.storage import cut_lineage, output_path, write_table
 from quarry.sources.tables import read_table
 
 
@@ -97,3 +98,29 @@ def symbol_return_neighbours(spark: SparkSession, root: str) -> DataFrame:
     sides = pairs.select(F.explode(both).alias("s"), "n", "correlation").select("s.*", "n", "correlation")
     best = top_k_per_group(sides, ["symbol"], [F.round("correlation", 9).desc(), F.asc("neighbour")], NEIGHBOURS)
     return best.select("symbol", "rank", "neighbour", "n", "correlation")
+
+
+def minimum_variance_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """The long-only mix of symbols with the least risk, and its risk on the last trading day against equal weights.
+
+    Weights are learnt from the one-minute returns of all earlier days, for symbols that traded
+    on each of them. A symbol returns 0 in minutes without a trade.
+    """
+    bars = minute_bars(valid_ticks(spark, root)).select(F.col("symbol").alias("key"), F.col("minute").alias("at"), "close")
+    before = F.lag("close").over(Window.partitionBy("key").orderBy("at"))
+    bars = cut_lineage(bars.select("key", "at", F.to_date("at").alias("day"), F.coalesce(F.col("close") / before - 1, F.lit(0.0)).alias("r")))
+    minutes = {r.day: r.n for r in bars.groupBy("day").agg(F.count_distinct("at").alias("n")).collect()}
+    last = max(minutes, default=None)
+    early, late = bars.where(F.col("day") < F.lit(last)), bars.where(F.col("day") == F.lit(last))
+    steady = cut_lineage(early.groupBy("key").agg(F.count_distinct("day").alias("days")).where(F.col("days") == len(minutes) - 1).select("key"))
+    n = sum(count for day, count in minutes.items() if day != last)
+    weights = cut_lineage(minimum_variance(early, steady, n))
+
+    def risk(shares: DataFrame) -> float | None:
+        """Population variance of a mix over the last day; minutes without a trade count as 0."""
+        total = mixed(late, shares).agg(F.sum("mix").alias("s"), F.sum(F.col("mix") * F.col("mix")).alias("q")).first()
+        return None if last is None else (total.q or 0.0) / minutes[last] - ((total.s or 0.0) / minutes[last]) ** 2
+
+    equal = weights.select("key", F.lit(1 / max(weights.count(), 1)).alias("weight"))
+    return weights.select(F.col("key").alias("symbol"), "weight", F.lit(risk(weights)).cast("double").alias("test_variance"),
+                          F.lit(risk(equal)).cast("double").alias("equal_variance"))
