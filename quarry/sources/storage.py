@@ -96,6 +96,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def file_stamps(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """Size and modification time of each file, as a short text; every folder is listed once.
+
+    Files are given as ``DataFrame.inputFiles`` names them, and returned under the name that
+    ``_metadata.file_path`` has for them.
+    """
+    wanted, stamps = set(files), {}
+    for folder in {name.rpartition("/")[0] for name in files}:
+        decoded = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(folder)).toString()
+        fs, p = _fs(spark, decoded)
+        for status in fs.listStatus(p):
+            name = status.getPath().toUri().toString()
+            if f"{folder}/{name.rpartition('/')[2]}" in wanted:
+                # A scan writes one slash where a URI names no host, a listing may write three.
+                stamps[name.replace(":///", ":/", 1)] = f"{status.getLen()}-{status.getModificationTime()}"
+    return stamps
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used as a commit record)."""
     fs, p = _fs(spark, path)

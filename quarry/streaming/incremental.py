@@ -156,14 +156,14 @@ def upsert_batches(spark: SparkSession, lines: DataFrame, state: str, max_batche
                    compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Apply every batch that is new or has changed, in date order; return the current basket table.
 
-    Beside the arrival times, only the lines of those days are read. The pending batches
+    Beside the arrival times in new files, only the lines of those days are read. The pending batches
     are merged in one pass; ``max_batches`` stops after that many, as a scheduled run would,
     and the next call resumes at the first unapplied batch. Once ``compact_after`` versions
     pile up after the newest snapshot, the table is compacted into a new one.
     """
     lines = lines.select("receipt_id", "line_no", "product_id", "event_ts", "ingest_ts")
     done = applied_batches(spark, state)
-    changed = [(day, seen) for day, seen in arrivals(lines, "ingest_ts").items() if done.get(day) != seen]
+    changed = [(day, seen) for day, seen in arrivals(lines, "ingest_ts", f"{state}/arrived").items() if done.get(day) != seen]
     todo = dict(changed[:max_batches])
     if todo:
         chunk = _arrived(lines, min(todo), max(todo)).where(F.to_date("ingest_ts").isin(list(todo)))

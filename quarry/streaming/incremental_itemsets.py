@@ -208,14 +208,14 @@ def update_itemsets(spark: SparkSession, rows: DataFrame, state: str, min_suppor
     in it never touches history.
 
     A batch is a calendar date of ``ts``; it is pending until all its rows so far are
-    applied, and beside the times only rows of pending days are read. A pass takes as many batches as keep its per-version
+    applied, and beside the times in new files only rows of pending days are read. A pass takes as many batches as keep its per-version
     histogram copies within ``row_budget`` rows, bounding the distinct item sets by the
     stored histogram plus the baskets the pending lines touch. ``max_batches`` stops early,
     as a scheduled run would. Returns the date of the batch applied last (None before any), whose
     itemset table is the current one.
     """
     done = _applied(spark, state)
-    found = arrivals(rows, "ts")
+    found = arrivals(rows, "ts", f"{state}/arrived")
     todo = [day for day, seen in found.items() if done.get(day, (0, ""))[1] != seen][:max_batches]
     if not todo:
         return _newest(spark, state)
