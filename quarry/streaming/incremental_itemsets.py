@@ -9,9 +9,9 @@ number of baskets and of distinct basket contents, not with the number of lines:
 
 A pass applies every pending batch (or at most ``batches_per_pass``) at once. Batch ``j``
 of the pass is version ``i + j``. Each basket's growth inside the pass becomes +1 / -1
-updates of the histogram at the version where its set changed, the histogram is expanded
-to one weighted copy per version, and one grouped Apriori run mines all versions
-together, so catching up on many batches costs one set of Spark jobs, not one per batch.
+updates of the histogram at the version where its set changed, and one Apriori run over
+these updates finds the itemsets of all versions together. So catching up on many batches
+costs one set of Spark jobs, and work that follows the updates, not batches times history.
 The itemset table as of every batch is written under ``itemsets/batch=<date>``.
 
 Commit protocol: after all tables of a pass are written, a marker
@@ -24,13 +24,16 @@ so a run stopped at any point resumes at the first batch of the unfinished pass.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.itemsets import frequent_itemsets
+from quarry.functions.columns import as_fraction
+from quarry.operators.sizing import broadcast_if_small
 from quarry.sources.storage import cut_lineage, list_names, path_exists, touch
 from quarry.streaming.batches import arrivals
 
@@ -126,21 +129,79 @@ def basket_events(pairs: DataFrame, prior: DataFrame) -> DataFrame:
         "basket", "s.v", "s.items", "s.before")
 
 
-def histograms_by_version(previous: DataFrame, events: DataFrame, first: int, last: int) -> DataFrame:
-    """``v, items, w``: the basket-content histogram after every version ``first..last``."""
-    changes = (
+def content_changes(previous: DataFrame, events: DataFrame, first: int) -> DataFrame:
+    """``items, v, d``: by how much the number of baskets with exactly ``items`` changes at version ``v``.
+
+    What the histogram ``previous`` holds counts as a change at version ``first``.
+    """
+    return (
         previous.select("items", F.lit(first).alias("v"), F.col("w").cast("long").alias("d"))
         .unionByName(events.select("items", "v", F.lit(1).cast("long").alias("d")))
         .unionByName(events.where(F.col("before").isNotNull())
                      .select(F.col("before").alias("items"), "v", F.lit(-1).cast("long").alias("d")))
-        .groupBy("items", "v").agg(F.sum("d").alias("d"))
+        .groupBy("items", "v").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
     )
-    # One row per distinct item set, carrying its few change points.
-    points = changes.groupBy("items").agg(F.collect_list(F.struct("v", "d")).alias("points"))
-    weight_at = lambda u: F.aggregate(F.filter("points", lambda p: p["v"] <= u), F.lit(0).cast("long"),
-                                      lambda acc, p: acc + p["d"])
-    expanded = points.select("items", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("v"), "points")
-    return expanded.select("v", "items", weight_at(F.col("v")).alias("w")).where(F.col("w") > 0)
+
+
+def itemsets_by_version(changes: DataFrame, min_support: float | Fraction, first: int, last: int) -> DataFrame:
+    """``v, items, freq, support``: the frequent itemsets of every version ``first..last``.
+
+    Apriori runs once over the ``changes`` of basket contents, not over a copy of all contents
+    for every version: the count of an itemset at a version is the sum of its changes up to
+    there. Baskets only grow in number and content, so neither counts nor thresholds ever
+    fall. A change is followed as long as the itemset it counts for is still frequent at
+    its version or later; what is left out can only lower counts that are too low anyway.
+    """
+    share, n, baskets, limits = as_fraction(min_support), 0, [], []
+    # One row per version of the pass.
+    added = {r.v: r.n for r in changes.groupBy("v").agg(F.sum("d").alias("n")).collect()}
+    for v in range(first, last + 1):
+        n += added.get(v, 0)
+        baskets.append((v, n))
+        limits.append(max(1, math.ceil(share * n)))
+    limit = F.lit(limits)
+
+    def frequent(counted: DataFrame) -> DataFrame:
+        """``s, freq, v, until``: spans of versions with one count each at which ``s`` is frequent."""
+        order = Window.partitionBy("s").orderBy("v")
+        runs = counted.groupBy("s", "v").agg(F.sum("d").alias("d")).where(F.col("d") != 0).select(
+            "s", "v", F.sum("d").over(order).alias("freq"), F.lead("v", 1, last + 1).over(order).alias("next"))
+        reached = runs.where(F.col("freq") >= F.get(limit, F.col("v") - first))
+        within = F.size(F.filter(limit, lambda least: least <= F.col("freq"))) + (first - 1)
+        return cut_lineage(reached.select("s", "freq", "v", F.least(F.col("next") - 1, within).alias("until")))
+
+    level = frequent(changes.select(F.explode("items").alias("item"), "v", "d").select(F.array("item").alias("s"), "v", "d"))
+    found = [level]
+    useful = level.groupBy("s").agg(F.max("until").alias("until")).select(
+        F.explode(F.sequence(F.lit(first), "until")).alias("v"), F.get("s", F.lit(0)).alias("item"))
+    vocabulary, _ = broadcast_if_small(cut_lineage(useful.groupBy("v").agg(F.collect_list("item").alias("known"))))
+    # Keep items that are still frequent, then merge changes of contents that became identical.
+    frontier = (
+        changes.join(vocabulary, "v")
+        .select("v", F.array_sort(F.array_intersect("items", "known")).alias("rest"), "d")
+        .where(F.size("rest") >= 2).groupBy("v", "rest").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
+        .select("v", "d", F.slice("rest", 1, 0).alias("s"), "rest")
+    )
+    frontier = cut_lineage(_extended(frontier).where(F.size("rest") > 0))
+    while True:
+        extended = _extended(frontier)
+        level = frequent(extended)
+        reach, n_level = broadcast_if_small(cut_lineage(level.groupBy("s").agg(F.max("until").alias("until"))))
+        if n_level == 0:
+            break
+        found.append(level)
+        frontier = cut_lineage(extended.where(F.size("rest") > 0).join(reach, "s").where(F.col("v") <= F.col("until")).drop("until"))
+    spans = reduce(DataFrame.unionByName, found)
+    totals = F.broadcast(changes.sparkSession.createDataFrame(baskets, "v INT, n BIGINT"))
+    return (spans.select(F.col("s").alias("items"), "freq", F.explode(F.sequence("v", "until")).alias("v")).join(totals, "v")
+            .select("v", "items", "freq", (F.col("freq") / F.col("n")).alias("support")))
+
+
+def _extended(frontier: DataFrame) -> DataFrame:
+    """Every itemset ``s`` with one more item of ``rest``, which keeps the items after that one."""
+    return frontier.select("v", "d", "s", F.posexplode("rest").alias("p", "x"), "rest").select(
+        "v", "d", F.concat("s", F.array("x")).alias("s"),
+        F.slice("rest", F.col("p") + 2, F.size("rest") - F.col("p") - 1).alias("rest"))
 
 
 def apply_pass(spark: SparkSession, rows: DataFrame, state: str, arrived: dict[dt.date, str], version: int,
@@ -159,12 +220,13 @@ def apply_pass(spark: SparkSession, rows: DataFrame, state: str, arrived: dict[d
                  .groupBy("basket", "item").agg(F.min("v").alias("v")))
     touched = new_pairs.select("basket").distinct()
     stored = _versioned(spark, f"{state}/baskets", SET_SCHEMA, version)
-    prior = (stored.join(touched, "basket", "left_semi")
-             .groupBy("basket").agg(F.max_by("items", "v").alias("prior")))
+    if version:
+        stored = stored.join(touched, "basket", "left_semi")
+    prior = stored.groupBy("basket").agg(F.max_by("items", "v").alias("prior"))
     events = cut_lineage(basket_events(new_pairs, prior))
 
-    hist = cut_lineage(histograms_by_version(_histogram(spark, state, version), events, first, last))
-    itemsets, _ = frequent_itemsets(hist, min_support, by=("v",), weight_col="w")
+    changes = cut_lineage(content_changes(_histogram(spark, state, version), events, first))
+    itemsets = itemsets_by_version(changes, min_support, first, last)
     dated = itemsets.join(F.broadcast(order), "v").select("items", "freq", "support", "batch")
     # A batch's itemset table is small (bounded by the itemsets of one version): one file each.
     (dated.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -172,8 +234,8 @@ def apply_pass(spark: SparkSession, rows: DataFrame, state: str, arrived: dict[d
 
     latest = events.groupBy("basket").agg(F.max_by("items", "v").alias("items"))
     latest.write.mode("overwrite").parquet(f"{state}/baskets/v={last}")
-    hist.where(F.col("v") == last).select("items", "w").write.mode("overwrite").parquet(
-        f"{state}/histogram/v={last}")
+    contents = changes.groupBy("items").agg(F.sum("d").alias("w")).where(F.col("w") > 0)
+    contents.write.mode("overwrite").parquet(f"{state}/histogram/v={last}")
     for j, batch in enumerate(batches):
         touch(spark, f"{state}/applied/{batch.isoformat()}@{first + j}@{last}@{arrived[batch]}")
     return last
@@ -194,12 +256,8 @@ def _between(rows: DataFrame, first: dt.date | None, last: dt.date | None = None
     return out
 
 
-# Rows of per-version histogram copies one pass may create: distinct item sets x versions.
-PASS_ROW_BUDGET = 20_000_000
-
-
 def update_itemsets(spark: SparkSession, rows: DataFrame, state: str, min_support: float | Fraction,
-                    max_batches: int | None = None, row_budget: int = PASS_ROW_BUDGET,
+                    max_batches: int | None = None, row_budget: int | None = None,
                     to_pairs: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dt.date | None:
     """Apply every pending batch of ``rows`` in date order.
 
@@ -208,9 +266,10 @@ def update_itemsets(spark: SparkSession, rows: DataFrame, state: str, min_suppor
     in it never touches history.
 
     A batch is a calendar date of ``ts``; it is pending until all its rows so far are
-    applied, and beside the times in new files only rows of pending days are read. A pass takes as many batches as keep its per-version
-    histogram copies within ``row_budget`` rows, bounding the distinct item sets by the
-    stored histogram plus the baskets the pending lines touch. ``max_batches`` stops early,
+    applied, and beside the times in new files only rows of pending days are read. One pass
+    takes them all; ``row_budget`` splits them into passes that are committed one by one, each with
+    at most that many distinct item sets times batches (bounded by the stored histogram plus
+    the baskets the pending lines touch). ``max_batches`` stops early,
     as a scheduled run would. Returns the date of the batch applied last (None before any), whose
     itemset table is the current one.
     """
@@ -220,8 +279,10 @@ def update_itemsets(spark: SparkSession, rows: DataFrame, state: str, min_suppor
     if not todo:
         return _newest(spark, state)
     version = max((v for v, _ in done.values()), default=0)
-    sets = _histogram(spark, state, version).count() + _between(rows, todo[0], todo[-1]).select("basket").distinct().count()
-    per_pass = max(1, row_budget // max(sets, 1))
+    per_pass = len(todo)
+    if row_budget is not None:
+        sets = _histogram(spark, state, version).count() + _between(rows, todo[0], todo[-1]).select("basket").distinct().count()
+        per_pass = max(1, row_budget // max(sets, 1))
     for start in range(0, len(todo), per_pass):
         chunk = todo[start:start + per_pass]
         version = apply_pass(spark, rows, state, {day: found[day] for day in chunk}, version, min_support, to_pairs)
