@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import as_lower_key
+from quarry.operators.sizing import spread
 from quarry.sources.tables import read_table
 
 
@@ -41,10 +42,8 @@ def attribute_pairs(spark: SparkSession, root: str, column: str) -> DataFrame:
     catalogue side is small and Spark broadcasts it by its measured size; unknown products
     and null attributes drop out.
     """
-    receipt_products = (
-        lines(spark, root).where(F.col("product_id").isNotNull())
-        .select("receipt_id", "product_id").repartition("receipt_id").distinct()
-    )
+    sold = lines(spark, root).where(F.col("product_id").isNotNull()).select("receipt_id", "product_id")
+    receipt_products = spread(sold, "receipt_id").distinct()
     return (
         receipt_products.join(product_attribute(spark, root, column), "product_id")
         .select("receipt_id", "item")

@@ -9,6 +9,7 @@ from quarry.functions.columns import as_lower_key
 from quarry.operators.baskets import build_baskets as baskets_of
 from quarry.operators.itemsets import fpgrowth_itemsets, frequent_itemsets
 from quarry.operators.rules import association_rules, pair_rules, recommend
+from quarry.operators.sizing import spread
 from quarry.operators.stats import chi_square_tail
 from quarry.plans.common import attribute_pairs, lines, product_attribute
 from quarry.sources.storage import cut_lineage, output_path, source_key, write_table
@@ -23,7 +24,7 @@ def receipt_baskets(spark: SparkSession, root: str) -> DataFrame:
 
     Lines are shuffled once, by receipt; de-duplication and the grouping reuse it.
     """
-    by_receipt = lines(spark, root).select("receipt_id", "product_id").repartition("receipt_id")
+    by_receipt = spread(lines(spark, root).select("receipt_id", "product_id"), "receipt_id")
     return baskets_of(by_receipt, "receipt_id", "product_id").select(
         "receipt_id", "items", F.col("size").cast("int").alias("size"))
 
