@@ -11,7 +11,7 @@ from quarry.functions.columns import as_lower_key, as_upper_key
 from quarry.operators.forecast import forecast_weekly, whole_days
 from quarry.operators.ranking import grouped_positions, top_k_per_group
 from quarry.operators.shift import distribution_shift
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import broadcast_if_small, spread
 from quarry.operators.stats import box_stats, histogram
 from quarry.operators.tables import pivot_summary
 from quarry.plans.common import distinct_lines, lines, product_attribute
@@ -123,7 +123,8 @@ def late_line_report(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Error metrics between till totals and totals recomputed from each receipt's lines."""
-    keyed = distinct_lines(spark, root)
+    sold = lines(spark, root).select("receipt_id", "line_no", "quantity", "unit_price", "discount")
+    keyed = spread(sold, "receipt_id").dropDuplicates(["receipt_id", "line_no"])
     amount = F.col("quantity") * F.coalesce("unit_price", F.lit(0.0)) * (1 - F.coalesce("discount", F.lit(0.0)))
     predicted = keyed.groupBy("receipt_id").agg(F.sum(amount).alias("predicted"))
     pairs = predicted.join(receipts(spark, root).select("receipt_id", F.col("total_amount").alias("actual")),
