@@ -153,3 +153,15 @@ def test_a_run_is_reported_once_although_the_monitor_restarts(spark, tmp_path):
         feed(spark, folder, number, records("metric_log", rows), "metric_log")
         run_nan_monitor(spark, folder, checkpoint, sink)
     assert sorted((r.run_id, r.first_bad_step) for r in alerts(spark, sink).collect()) == [(1, 2), (2, 3)]
+
+
+def test_only_steps_of_open_episodes_are_carried_along(spark, tmp_path):
+    def step(episode, number, done, minutes):
+        return episode, number, "agent", "env", 0, 1.0, done, DAY + dt.timedelta(minutes=minutes)
+
+    folder, checkpoint, sink = (f"{tmp_path}/{n}" for n in ("feed", "checkpoint", "sink"))
+    feed(spark, folder, 0, [*(step(e, 0, True, 0) for e in range(20)), step(20, 0, False, 0), step(21, 0, False, 60)], "episode_steps")
+    run_episode_returns(spark, folder, checkpoint, sink)
+    assert spark.read.parquet(sink).count() == 20
+    steps = spark.read.parquet(f"{checkpoint}/episodes")
+    assert sorted(r.episode_id for r in steps.where("NOT settled").collect()) == [20, 21]
