@@ -229,7 +229,8 @@ def apply_pass(spark: SparkSession, rows: DataFrame, state: str, arrived: dict[d
     itemsets = itemsets_by_version(changes, min_support, first, last)
     dated = itemsets.join(F.broadcast(order), "v").select("items", "freq", "support", "batch")
     # A batch's itemset table is small (bounded by the itemsets of one version): one file each.
-    (dated.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # With a number given, Spark does not merge the batches into one task that writes file after file.
+    (dated.repartition(spark.sparkContext.defaultParallelism, "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{state}/itemsets"))
 
     latest = events.groupBy("basket").agg(F.max_by("items", "v").alias("items"))
