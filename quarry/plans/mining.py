@@ -142,7 +142,7 @@ def category_rules_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_drift(spark: SparkSession, root: str) -> DataFrame:
     """Category pair rules of 2025 against the first half of 2026: strengthened, new or gone."""
-    first_seen = lines(spark, root).groupBy("receipt_id").agg(F.min("event_ts").alias("first_ts"))
+    first_seen = spread(lines(spark, root).select("receipt_id", "event_ts"), "receipt_id").groupBy("receipt_id").agg(F.min("event_ts").alias("first_ts"))
     period = first_seen.select(
         "receipt_id",
         F.when(F.year("first_ts") == 2025, F.lit("a"))
