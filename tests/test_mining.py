@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from quarry.operators.baskets import build_baskets
-from quarry.operators.itemsets import fpgrowth_itemsets, frequent_itemsets
+from quarry.operators.itemsets import fpgrowth_itemsets, frequent_itemsets, frequent_pairs
 from quarry.operators.rules import association_rules, recommend
 
 LINES = [(1, "a"), (1, "b"), (1, "c"), (2, "a"), (2, "b"), (2, "c"), (2, "c"), (3, "a"), (3, "b"),
@@ -99,3 +99,14 @@ def test_recommend_ranks_missing_items(spark):
 def test_no_baskets_give_no_itemsets(spark):
     none = spark.createDataFrame([], "items ARRAY<STRING>")
     assert fpgrowth_itemsets(none, 0.1)[0].count() == 0 and frequent_itemsets(none, 0.1)[0].count() == 0
+
+
+def test_frequent_pairs_are_the_itemsets_of_length_two(spark):
+    rng = random.Random(5)
+    rows = [(g, b, rng.choice("abcdefgh")) for g in "xy" for b in range(60) for _ in range(rng.randint(1, 5))]
+    baskets = build_baskets(spark.createDataFrame(rows, "g STRING, basket BIGINT, item STRING"), "basket", "item", by=("g",))
+    itemsets, _ = frequent_itemsets(baskets, 0.15, max_length=2, by=("g",))
+    singles, pairs, totals = frequent_pairs(baskets, 0.15, by=("g",))
+    found = {(r.g, (r["item"],)): r.freq for r in singles.collect()} | {(r.g, (r.a, r.b)): r.freq for r in pairs.collect()}
+    assert found == {(r.g, tuple(r["items"])): r.freq for r in itemsets.collect()}
+    assert {(r.g, r.n_baskets, r.min_count) for r in totals.collect()} == {("x", 60, 9), ("y", 60, 9)}
