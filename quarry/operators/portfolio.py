@@ -38,21 +38,30 @@ def least_variance_weights(cov: np.ndarray, relative: float = RELATIVE_GAP / 10,
         weights[source] = weights[source] - step if step < weights[source] else 0.0
 
 
-def _day_products(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sums of products of every two series over one day."""
-    table = rows.pivot(index="at", columns="key", values="r").fillna(0.0)
-    values, keys = table.to_numpy(), table.columns.to_numpy()
-    return pd.DataFrame({"a": np.repeat(keys, len(keys)), "b": np.tile(keys, len(keys)), "s": (values.T @ values).ravel()})
+def _day_products(rows: pd.DataFrame, old: int) -> pd.DataFrame:
+    """Sums of products over one day of every series from place ``old`` on with every series."""
+    table = rows.pivot(index="at", columns="place", values="r").fillna(0.0)
+    values, places = table.to_numpy(), table.columns.to_numpy()
+    new = places >= old
+    return pd.DataFrame({"a": np.repeat(places[new], len(places)), "b": np.tile(places, new.sum()), "s": (values[:, new].T @ values).ravel()})
 
 
-def _covariances(returns: DataFrame, means: dict[str, float], n: int) -> np.ndarray:
-    place = {key: i for i, key in enumerate(means)}
-    chosen = F.broadcast(returns.sparkSession.createDataFrame([(k,) for k in means], "key string"))
-    daily = returns.join(chosen, "key").groupBy("day").applyInPandas(_day_products, "a string, b string, s double")
+def _covariances(returns: DataFrame, means: dict[str, float], n: int, known: np.ndarray) -> np.ndarray:
+    """Covariances of the series in ``means``, whose first ones have the covariances ``known``.
+
+    Only products with the other series are summed up, and one row for each of these is fetched.
+    """
+    old = len(known)
+    chosen = F.broadcast(returns.sparkSession.createDataFrame([(k, i) for i, k in enumerate(means)], "key string, place int"))
+    daily = returns.join(chosen, "key").select("day", "at", "place", "r").groupBy("day").applyInPandas(
+        lambda rows: _day_products(rows, old), "a int, b int, s double")
+    sums = daily.groupBy("a", "b").agg(F.sum("s").alias("s")).groupBy("a").agg(F.collect_list(F.struct("b", "s")).alias("with"))
     mean = np.array(list(means.values()))
     cov = -np.outer(mean, mean)
-    for row in daily.groupBy("a", "b").agg(F.sum("s").alias("s")).toLocalIterator():
-        cov[place[row.a], place[row.b]] += row.s / n
+    for row in sums.select("a", "with.b", "with.s").collect():
+        cov[row.a, row.b] += np.array(row.s) / n
+    cov[:old, :old] = known
+    cov[:old, old:] = cov[old:, :old].T
     return (cov + cov.T) / 2
 
 
@@ -79,10 +88,11 @@ def minimum_variance(returns: DataFrame, keys: DataFrame, n: int) -> DataFrame:
     sums = cut_lineage(sums.select("key", F.coalesce("mean", F.lit(0.0)).alias("mean"), F.coalesce("square", F.lit(0.0)).alias("square")))
     entrants = sums.orderBy(F.col("square") - F.col("mean") * F.col("mean"), "key").limit(ENTRANTS).collect()
     means: dict[str, float] = {}
-    weights = np.array([])
+    weights, cov = np.array([]), np.empty((0, 0))
     while entrants:
         means |= {row.key: row["mean"] for row in entrants}
-        weights = least_variance_weights(_covariances(returns, means, n))
+        cov = _covariances(returns, means, n, cov)
+        weights = least_variance_weights(cov)
         held = [(k, float(w)) for k, w in zip(means, weights) if w > 0]
         mix, _ = broadcast_if_small(cut_lineage(mixed(returns, F.broadcast(returns.sparkSession.createDataFrame(held, "key string, weight double")))))
         total = mix.agg(F.sum("mix").alias("s"), F.sum(F.col("mix") * F.col("mix")).alias("q")).first()

@@ -74,3 +74,16 @@ def test_a_single_day_gives_no_portfolio(spark):
     empty = tempfile.mkdtemp(prefix="quarry-quotes-")
     quotes.limit(0).write.parquet(os.path.join(empty, "quotes.parquet"))
     assert minimum_variance_portfolio(spark, empty).count() == 0
+
+
+def test_covariances_grow_by_the_new_series_alone(spark):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(5, 12))
+    rows = [(f"s{i}", at // 6, at, float(values[i, at])) for i in range(5) for at in range(12)]
+    returns = spark.createDataFrame(rows, "key string, day int, at int, r double")
+    means = {f"s{i}": float(values[i].mean()) for i in range(5)}
+    # Made-up covariances of the first two series: they have to be taken over, not summed up again.
+    known = np.array([[7.0, 1.0], [1.0, 8.0]])
+    expected = np.cov(values, bias=True)
+    expected[:2, :2] = known
+    assert np.allclose(portfolio._covariances(returns, means, 12, known), expected)
