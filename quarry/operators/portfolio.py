@@ -43,7 +43,7 @@ def _day_products(rows: pd.DataFrame, old: int) -> pd.DataFrame:
     table = rows.pivot(index="at", columns="place", values="r").fillna(0.0)
     values, places = table.to_numpy(), table.columns.to_numpy()
     new = places >= old
-    return pd.DataFrame({"a": np.repeat(places[new], len(places)), "b": np.tile(places, new.sum()), "s": (values[:, new].T @ values).ravel()})
+    return pd.DataFrame({"a": np.repeat(places[new], len(places)), "b": np.tile(places, new.sum()), "s": (values.T @ values)[new].ravel()})
 
 
 def _covariances(returns: DataFrame, means: dict[str, float], n: int, known: np.ndarray) -> np.ndarray:
