@@ -39,12 +39,16 @@ def forecast_weekly(daily: DataFrame, start: dt.date, days: int, weeks: int = WE
     usual = rows.groupBy("key", "weekday").agg(F.avg("value").alias("usual"))
     # Every weekday occurs once in each week, so what is left over carries the whole trend.
     rest = rows.join(usual, ["key", "weekday"]).withColumn("rest", F.col("value") - F.col("usual"))
-    fits = rest.groupBy("key").agg(F.covar_pop("rest", "week").alias("together"), F.var_pop("week").alias("spread"),
-                                   F.var_pop("rest").alias("noise"), F.avg("week").alias("middle"), F.count("*").alias("n"))
+    # What is left over has mean 0. Plain sums of whole values over 16 weeks are exact, so that a
+    # forecast does not depend on the order in which Spark adds them up.
+    middle = F.avg("week")
+    fits = rest.groupBy("key").agg(F.avg(F.col("rest") * F.col("week")).alias("together"), (F.avg(F.col("week") * F.col("week")) - middle * middle).alias("spread"),
+                                   F.avg(F.col("rest") * F.col("rest")).alias("noise"), middle.alias("middle"), F.count("*").alias("n"))
     slope = F.try_divide(F.col("together"), F.col("spread"))
     explained = slope * F.col("together")
-    strength = F.try_divide(F.col("n") * explained, F.col("noise") - explained)
-    trust = F.greatest(F.lit(0.0), 1 - F.try_divide(F.lit(sure**2), strength))
+    # A trend that explains everything has no doubt; one that explains nothing (null) gets no trust.
+    doubt = F.try_divide(F.greatest(F.col("noise") - explained, F.lit(0.0)), F.col("n") * explained)
+    trust = F.greatest(F.lit(0.0), 1 - F.lit(sure**2) * doubt)
     trends = fits.select("key", F.coalesce(slope * trust, F.lit(0.0)).alias("trend"), "middle")
     ahead = known.select("key", F.explode(F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))).alias("day"))
     expected = F.col("usual") + F.col("trend") * (weeks_after(start) - F.col("middle"))
